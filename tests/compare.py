@@ -1,0 +1,74 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+SHOP_TABLES = ["shop_products", "shop_customers", "shop_orders", "order_lines", "web_logs"]
+
+
+def duck_rows(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SHOP_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
+        return tuple(sorted((k, _norm(x)) for k, x in v))
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else round(float(v), 6))
+                 for v in row)
+
+
+def _close(a, b, rel=1e-9, abs_=1e-6):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(spark_df, data_dir: str, sql: str, max_report: int = 5):
+    """Return a list of differences between the Spark result and the SQL (empty if equal)."""
+    s_cols = spark_df.columns
+    s_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    d_cols, d_rows = duck_rows(data_dir, sql)
+    d_rows = [tuple(_norm(v) for v in r) for r in d_rows]
+    problems = []
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        problems.append(f"columns differ: {s_cols} vs {d_cols}")
+        return problems
+    if len(s_rows) != len(d_rows):
+        problems.append(f"row count {len(s_rows)} vs {len(d_rows)}")
+    s_sorted = sorted(s_rows, key=_key)
+    d_sorted = sorted(d_rows, key=_key)
+    for a, b in zip(s_sorted, d_sorted):
+        if not all(_close(x, y) for x, y in zip(a, b)):
+            problems.append(f"spark {a} != sql {b}")
+            if len(problems) >= max_report:
+                break
+    return problems
