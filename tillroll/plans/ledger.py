@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ledger as L
-from tillroll.operators import products as P
-from tillroll.plans.common import RunOutput, report
+from tillroll.plans.common import RunOutput
 from tillroll.sources import ShopData
 from tillroll.sources.tables import table_path, typed_logs as load_typed_logs
 
@@ -26,19 +25,6 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ledger_audit(shop.orders, shop.lines, shop.period_start, shop.period_end)
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the catalogue and store it as a table."""
-    shop = ShopData(spark, data_dir)
-    return RunOutput(spark, "catalogue").write(shop.clean_products, "clean_products")
-
-
-def ledger_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger lines with category, cost and margin; logs the null-margin line count."""
-    margins = ShopData(spark, data_dir).ledger_margin
-    report("null margin lines", P.null_margin_lines(margins))
-    return margins
-
-
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopData(spark, data_dir).order_facts
 
