@@ -39,14 +39,17 @@ class StreamRun:
         return f"{self.folder.rstrip('/')}/published"
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The log files in ``folder`` matching ``pattern`` as a file stream with the
-    declared schema, a few files per batch. Files added later are picked up."""
-    check_schema(spark.read.option("pathGlobFilter", pattern).parquet(folder).schema, WEB_LOGS, folder)
+def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """The log as a file stream with the declared schema, a few files per batch.
+
+    ``source`` is a folder of Parquet files or a glob pattern (a glob also
+    accepts a single Parquet file). Files that appear later are picked up by
+    the next batch.
+    """
+    check_schema(spark.read.parquet(source).schema, WEB_LOGS, source)
     return (spark.readStream.schema(WEB_LOGS)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(source))
 
 
 def _publish(path: str):
@@ -57,15 +60,15 @@ def _publish(path: str):
     return write
 
 
-def daily_active_users_stream(spark: SparkSession, log_folder: str, run: StreamRun, pattern: str = "*.parquet",
-                              files_per_batch: int = 1, until_caught_up: bool = True):
+def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int = 1,
+                              until_caught_up: bool = True):
     """Start (or resume) the incremental daily-active-users pipeline.
 
     Each batch adds its new (date, customer) pairs to the state and the
     per-date counts are republished. With ``until_caught_up`` the query
     processes all files present and stops; otherwise it keeps running.
     """
-    events = log_stream(spark, log_folder, pattern, files_per_batch)
+    events = log_stream(spark, source, files_per_batch)
     counts = (events.where(F.col("customer_id").isNotNull())
               .select(F.to_date("event_time").alias("event_date"), "customer_id")
               .dropDuplicates(["event_date", "customer_id"])
@@ -77,16 +80,15 @@ def daily_active_users_stream(spark: SparkSession, log_folder: str, run: StreamR
     return writer.start()
 
 
-def product_interest_stream(spark: SparkSession, log_folder: str, products: DataFrame, run: StreamRun,
-                            pattern: str = "*.parquet", top: int = 20, files_per_batch: int = 1,
-                            until_caught_up: bool = True, **score_args):
+def product_interest_stream(spark: SparkSession, source: str, products: DataFrame, run: StreamRun,
+                            top: int = 20, files_per_batch: int = 1, until_caught_up: bool = True, **score_args):
     """Start (or resume) the incremental product interest pipeline.
 
     Per-product score sums are additive counters in the state store; events
     with an already seen log_id are dropped first, however late they arrive.
     After each batch the top products, with catalogue details, are republished.
     """
-    events = log_stream(spark, log_folder, pattern, files_per_batch)
+    events = log_stream(spark, source, files_per_batch)
     scores = (events.where(F.col("product_id").isNotNull())
               .select("log_id", "product_id", interest_points(events, **score_args).alias("points"))
               .dropDuplicates(["log_id"])
