@@ -39,7 +39,12 @@ def session_flags(logs: DataFrame) -> DataFrame:
 
 def session_funnel(logs: DataFrame) -> DataFrame:
     """Sessions reaching view, cart and purchase (in any order) and the ratios."""
-    s = session_flags(logs).agg(
+    return funnel_of_sessions(session_flags(logs))
+
+
+def funnel_of_sessions(sessions: DataFrame) -> DataFrame:
+    """The session funnel from per-session flags (see ``session_flags``)."""
+    s = sessions.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("view").alias("view_sessions"),
         F.count_if("cart").alias("cart_sessions"),
@@ -58,7 +63,12 @@ def session_funnel(logs: DataFrame) -> DataFrame:
 
 def hourly_conversion(logs: DataFrame) -> DataFrame:
     """Sessions and conversion by hour of session start; busiest and best hours."""
-    per = (session_flags(logs).groupBy(F.hour("start").alias("start_hour"))
+    return hourly_conversion_of_sessions(session_flags(logs))
+
+
+def hourly_conversion_of_sessions(sessions: DataFrame) -> DataFrame:
+    """Hourly conversion from per-session flags."""
+    per = (sessions.groupBy(F.hour("start").alias("start_hour"))
            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("purchase").alias("converted_sessions"))
            .withColumn("conversion_rate", F.col("converted_sessions") / F.col("sessions")))
     best = per.agg(
@@ -72,8 +82,13 @@ def hourly_conversion(logs: DataFrame) -> DataFrame:
 
 def weekday_hour_conversion(logs: DataFrame, min_sessions: int = MIN_CELL_SESSIONS) -> DataFrame:
     """All 168 weekday x hour cells: sessions (0 if none) and rate on thick cells."""
-    spark = logs.sparkSession
-    cells = (session_flags(logs)
+    return weekday_hour_conversion_of_sessions(session_flags(logs), min_sessions)
+
+
+def weekday_hour_conversion_of_sessions(sessions: DataFrame, min_sessions: int = MIN_CELL_SESSIONS) -> DataFrame:
+    """The weekday x hour grid from per-session flags."""
+    spark = sessions.sparkSession
+    cells = (sessions
              .groupBy(F.weekday("start").alias("weekday"), F.hour("start").alias("start_hour"))
              .agg(F.count(F.lit(1)).alias("n"), F.count_if("purchase").alias("conv")))
     grid = (spark.range(7).select(F.col("id").cast("int").alias("weekday"))

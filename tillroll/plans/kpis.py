@@ -10,10 +10,10 @@ from tillroll.plans.ledger import LEDGER_CTE
 from tillroll.sources import ShopData
 
 
-def _parts(spark: SparkSession, data_dir: str, first: str, last: str):
+def _parts(spark: SparkSession, data_dir: str, first: str, last: str, net: DataFrame | None = None):
     shop = ShopData(spark, data_dir)
     months = M.report_months(spark, first, last)
-    net = shop.net
+    net = shop.net if net is None else net
     return (M.kpi_net_revenue(net, months), M.kpi_channel_aov(net, months), M.kpi_new_customer_share(net, months),
             M.kpi_m1_retention(net, months), M.kpi_funnel_conversion(shop.logs, months, first, last))
 
@@ -64,8 +64,9 @@ def monthly_kpi_report(spark: SparkSession, data_dir: str, strict: bool = True,
     earlier file) and the report rows are returned.
     """
     out = RunOutput(spark, "monthly_kpi_report", output_dir)
+    net = out.write(ShopData(spark, data_dir).net, "net_ledger")
     parts = [out.write(p, name) for p, name in zip(
-        _parts(spark, data_dir, first, last),
+        _parts(spark, data_dir, first, last, net),
         ["kpi_net_revenue", "kpi_channel_aov", "kpi_new_customer_share", "kpi_m1_retention",
          "kpi_funnel_conversion"])]
     checks = out.write(M.kpi_checks(*parts), "kpi_checks")

@@ -63,14 +63,16 @@ def funnel_conversion_job(spark: SparkSession, data_dir: str, output_dir: str |
     session funnel."""
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "funnel_conversion", output_dir)
-    logs = shop.logs
-    out.write(W.hourly_conversion(logs), "hourly_conversion")
-    out.write(W.weekday_hour_conversion(logs), "weekday_hour_conversion")
+    # One pass over the log for the per-session flags; the three session
+    # analyses then read that much smaller table.
+    sessions = out.write(W.session_flags(shop.logs), "session_flags")
+    out.write(W.hourly_conversion_of_sessions(sessions), "hourly_conversion")
+    out.write(W.weekday_hour_conversion_of_sessions(sessions), "weekday_hour_conversion")
     net = out.write(shop.net, "net_ledger")
     out.write(W.log_order_totals(shop.web_logs, net), "log_order_totals")
     out.write(W.log_order_monthly(shop.web_logs, net), "log_order_monthly")
     out.write(W.log_order_match(shop.web_logs, net), "log_order_match")
-    return W.session_funnel(logs)
+    return W.funnel_of_sessions(sessions)
 
 
 # Reference SQL (DuckDB dialect).
