@@ -7,6 +7,7 @@ runs the job as a user would, from the folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -249,3 +250,24 @@ def test_repeated_master_rows_never_multiply_lines(spark, scratch_dir):
     assert summaries.enriched_lines(spark, data).count() == 1
     audit = summaries.join_fanout_audit(spark, data).first()
     assert (audit["inflated_rows"], audit["deduplicated_rows"], audit["extra_rows"]) == (2, 1, 1)
+
+
+def test_kpi_report_strict_mode_stops_before_writing(spark, scratch_dir):
+    from tillroll.operators.kpis import KpiCheckFailed
+    from tillroll.plans import kpis
+    # Made-up log: two purchase-only sessions and one view session in March,
+    # so the month's funnel conversion is 2 and its check fails.
+    logs = [event(1, "2024-03-01 10:00:00", session_id=1, event_type="purchase"),
+            event(2, "2024-03-01 10:00:00", session_id=2, event_type="purchase"),
+            event(3, "2024-03-01 10:00:00", session_id=3, event_type="view")]
+    data = write_shop(spark, f"{scratch_dir}/data", shop_orders=[order(1)], order_lines=[line(1, 1)], web_logs=logs)
+    out = f"{scratch_dir}/report"
+    with pytest.raises(KpiCheckFailed, match="funnel_conversion_in_range"):
+        kpis.monthly_kpi_report(spark, data, output_dir=out)
+    assert not os.path.exists(out)
+    report = kpis.monthly_kpi_report(spark, data, strict=False, output_dir=out)
+    assert report.count() == 6
+    again = kpis.monthly_kpi_report(spark, data, strict=False, output_dir=out)
+    assert again.count() == 6
+    files = spark.read.option("header", True).csv(f"{out}/monthly_report_csv")
+    assert files.count() == 6 and "channel_aov" not in files.columns

@@ -63,18 +63,16 @@ def monthly_kpi_report(spark: SparkSession, data_dir: str, strict: bool = True,
     writing. Otherwise one CSV per month is filed (replacing that month's
     earlier file) and the report rows are returned.
     """
-    out = RunOutput(spark, "monthly_kpi_report", output_dir)
-    net = out.write(ShopData(spark, data_dir).net, "net_ledger")
-    parts = [out.write(p, name) for p, name in zip(
-        _parts(spark, data_dir, first, last, net),
-        ["kpi_net_revenue", "kpi_channel_aov", "kpi_new_customer_share", "kpi_m1_retention",
-         "kpi_funnel_conversion"])]
-    checks = out.write(M.kpi_checks(*parts), "kpi_checks")
-    failed = M.failed_checks(checks)
+    # The net ledger is rebuilt once and kept as a checkpoint (a lineage cut,
+    # not an output); nothing is written before every check has run.
+    net = ShopData(spark, data_dir).net.checkpoint()
+    parts = _parts(spark, data_dir, first, last, net)
+    failed = M.failed_checks(M.kpi_checks(*parts))
     if failed:
         if strict:
             raise M.KpiCheckFailed("KPI checks failed, report not filed: " + ", ".join(failed))
         log.warning("KPI checks failed: %s", failed)
+    out = RunOutput(spark, "monthly_kpi_report", output_dir)
     report = out.write(M.monthly_report(*parts), "monthly_report")
     M.write_monthly_csv(report, out.path("monthly_report_csv"))
     return report
