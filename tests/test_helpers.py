@@ -87,3 +87,32 @@ def test_reader_rejects_a_changed_schema(spark, scratch_dir):
     spark.createDataFrame([(1, "x")], "order_id string, customer_id string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, path, ORDERS)
+
+
+def test_append_tables_aligns_drifted_schemas(spark):
+    from tillroll.operators.appends import append_audit, append_tables
+    jan = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id int, name string, qty int")
+    feb = spark.createDataFrame([(2, "b"), (3, "c")], "id int, name string")
+    filled = append_tables([("jan", jan), ("feb", feb)])
+    assert sorted(filled.columns) == ["id", "name", "qty", "source"]
+    assert sorted((r["source"], r["id"], r["qty"]) for r in filled.collect()) == [
+        ("feb", 2, None), ("feb", 3, None), ("jan", 1, 10), ("jan", 2, 20)]
+    common = append_tables([("jan", jan), ("feb", feb)], label=None, columns="common")
+    assert common.columns == ["id", "name"] and common.count() == 4
+    audit = {r["source"]: r for r in append_audit([("jan", jan.drop("qty")), ("feb", feb)]).collect()}
+    assert audit["jan"]["slice_rows"] == 2 and audit["jan"]["union_all_rows"] == 4
+    assert audit["feb"]["union_distinct_rows"] == 3
+
+
+def test_head_per_group_with_a_hot_group(spark):
+    from tillroll.operators.appends import head_per_group
+    rng = random.Random(11)
+    rows = [("hot" if i % 3 else f"g{rng.randint(0, 9)}", rng.randint(0, 10_000), i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = sorted((r["g"], r["position"], r["id"])
+                 for r in head_per_group(df, "g", [F.col("v"), F.col("id")], 3, buckets=8).collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))[:3]
+        expected += [(g, k + 1, r[2]) for k, r in enumerate(mine)]
+    assert got == sorted(expected)
