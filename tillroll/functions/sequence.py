@@ -24,10 +24,10 @@ def with_previous_time(df: DataFrame, key: str, time: str, tie: str, previous: s
     Null for the first row of a key. ``(key, tie)`` must be unique.
     """
     day = "_tr_day"
-    staged = df.withColumn(day, F.to_date(time))
+    bucketed = df.withColumn(day, F.to_date(time))
     in_bucket = Window.partitionBy(key, day).orderBy(F.col(time), F.col(tie))
-    staged = staged.withColumn("_tr_prev_in_day", F.lag(time).over(in_bucket))
-    days = (staged.groupBy(key, day).agg(F.max(time).alias("_tr_last"))
+    staged = bucketed.withColumn("_tr_prev_in_day", F.lag(time).over(in_bucket))
+    days = (bucketed.groupBy(key, day).agg(F.max(time).alias("_tr_last"))
             .withColumn("_tr_prev_day_last",
                         F.lag("_tr_last").over(Window.partitionBy(key).orderBy(day)))
             .drop("_tr_last"))

@@ -74,7 +74,7 @@ def channel_peak_hours(net: DataFrame, top: int = TOP_HOURS) -> DataFrame:
     """Per channel, the busiest hours on a zero-filled channel x hour grid."""
     cells = (_net_orders(net).groupBy("channel", F.hour("order_datetime").alias("hour"))
              .agg(F.count(F.lit(1)).alias("orders")))
-    grid = cells.select("channel").distinct().crossJoin(cells.select("hour").distinct())
+    grid = cells.select("channel").distinct().crossJoin(F.broadcast(cells.select("hour").distinct()))
     full = grid.join(cells, ["channel", "hour"], "left").withColumn(
         "orders", F.coalesce(F.col("orders"), F.lit(0)).cast("bigint"))
     rank = F.row_number().over(Window.partitionBy("channel").orderBy(F.col("orders").desc(), F.col("hour")))
