@@ -33,12 +33,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def with_position(df: DataFrame, order_by: list[Column], position: str = "position",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add a zero-based ``position`` of every row in the total order ``order_by``.
 
-    ``order_by`` must end with a unique key so the order is total. The result
-    also carries nothing else new; it is backed by a checkpoint in the shared
-    work folder.
+    ``order_by`` must end with a unique key so the order is total. With
+    ``total``, a column of that name carries the number of rows. The result is
+    backed by a checkpoint in the shared work folder.
     """
     checkpoint_dir(df.sparkSession)
     n = _partitions(df, num_partitions)
@@ -53,10 +53,13 @@ def with_position(df: DataFrame, order_by: list[Column], position: str = "positi
         _PART,
         F.coalesce(F.sum("_tr_rows").over(
             Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_tr_offset"))
-    return (ranged.join(F.broadcast(offsets), _PART)
-            .withColumn(position, F.col("_tr_offset") + F.col(_LOCAL))
-            .drop(_PART, _LOCAL, "_tr_offset"))
+            F.lit(0)).alias("_tr_offset"),
+        F.sum("_tr_rows").over(Window.partitionBy()).alias("_tr_total"))
+    out = (ranged.join(F.broadcast(offsets), _PART)
+           .withColumn(position, F.col("_tr_offset") + F.col(_LOCAL)))
+    if total:
+        out = out.withColumn(total, F.col("_tr_total"))
+    return out.drop(_PART, _LOCAL, "_tr_offset", "_tr_total")
 
 
 def rank_bucket(position0: Column, count: Column, buckets: int) -> Column:
@@ -77,35 +80,25 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     """One row with a column per named quantile of ``value`` (nulls ignored).
 
     Linear interpolation between the two nearest ranks, as in the usual
-    "type 7" definition; null on empty input. Works by global positions, so it
-    never gathers all values in one place.
+    "type 7" definition; null on empty input. Works by global positions: only
+    the rows at the two ranks around ``(n - 1) * q`` reach the final
+    aggregate, so no task ever holds all values.
     """
-    spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     # The value itself does not make the order total; a row id does.
     vals = vals.withColumn("_id", F.monotonically_increasing_id())
-    positioned = with_position(vals, [F.col("_v"), F.col("_id")], "_pos", num_partitions)
-    total = positioned.agg(F.count(F.lit(1)).alias("_n"))
-    names = list(quantiles)
-    targets = (spark.createDataFrame([(k, float(q)) for k, q in quantiles.items()], "name string, q double")
-               .crossJoin(F.broadcast(total))
-               .where(F.col("_n") > 0)
-               .withColumn("_h", (F.col("_n") - 1) * F.col("q"))
-               .withColumn("_lo", F.floor("_h").cast("long"))
-               .withColumn("_hi", F.ceil("_h").cast("long"))
-               .withColumn("_frac", F.col("_h") - F.col("_lo")))
-    wanted = targets.select("name", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    hits = positioned.join(F.broadcast(wanted), "_pos").select("name", "_pos", "_v")
-    lo = hits.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = hits.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    solved = (targets.join(lo, ["name", "_lo"]).join(hi, ["name", "_hi"])
-              .select("name", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
-    row = solved.groupBy().pivot("name", names).agg(F.first("_q"))
-    # An empty input still yields one row of nulls.
-    base = spark.range(1).select(*[F.lit(None).cast("double").alias(n) for n in names])
-    return (base.crossJoin(row.select(*[F.col(n).alias(f"_{n}") for n in names]))
-            .select(*[F.coalesce(F.col(f"_{n}"), F.col(n)).alias(n) for n in names])) \
-        if names else base
+    positioned = with_position(vals, [F.col("_v"), F.col("_id")], "_pos", num_partitions, total="_n")
+    pos = F.col("_pos")
+    wanted = F.lit(False)
+    picks = []
+    for name, q in quantiles.items():
+        h = (F.col("_n") - 1) * F.lit(float(q))
+        lo, hi = F.floor(h), F.ceil(h)
+        wanted = wanted | (pos == lo) | (pos == hi)
+        v_lo = F.max(F.when(pos == lo, F.col("_v")))
+        v_hi = F.max(F.when(pos == hi, F.col("_v")))
+        picks.append((v_lo + F.max(h - lo) * (v_hi - v_lo)).alias(name))
+    return positioned.where(wanted).agg(*picks)
 
 
 def small_percentiles(df: DataFrame, value: str, quantiles: dict[str, float]) -> DataFrame:
