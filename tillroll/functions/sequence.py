@@ -2,35 +2,30 @@
 
 ``lag`` over ``Window.partitionBy(key)`` puts every row of a key into one task;
 a single account holding a large share of all orders would then be sorted by
-one executor. ``with_previous_time`` splits each key into calendar-day buckets
-instead:
-
-1. inside a (key, day) bucket, the previous row comes from ``lag`` over a
-   window partitioned by (key, day);
-2. the first row of a bucket takes the last row of the key's previous active
-   day, found with ``lag`` over the per-(key, day) summary, which holds at most
-   one row per calendar day for a key, however active it is.
+one executor. ``with_previous_time`` instead numbers all rows in the total
+order (key, time, tie) with distributed global positions (range partitioning
+splits a hot key across tasks) and pairs each row with the row one position
+earlier through an equi-join on the position, whose keys are unique and so
+spread evenly. The row before belongs to the same key unless it is the key's
+first row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.positions import with_position
+
 
 def with_previous_time(df: DataFrame, key: str, time: str, tie: str, previous: str = "previous_time") -> DataFrame:
     """Add ``previous`` = ``time`` of the row before, per ``key``, in (time, tie) order.
 
     Null for the first row of a key. ``(key, tie)`` must be unique.
     """
-    day = "_tr_day"
-    bucketed = df.withColumn(day, F.to_date(time))
-    in_bucket = Window.partitionBy(key, day).orderBy(F.col(time), F.col(tie))
-    staged = bucketed.withColumn("_tr_prev_in_day", F.lag(time).over(in_bucket))
-    days = (bucketed.groupBy(key, day).agg(F.max(time).alias("_tr_last"))
-            .withColumn("_tr_prev_day_last",
-                        F.lag("_tr_last").over(Window.partitionBy(key).orderBy(day)))
-            .drop("_tr_last"))
-    return (staged.join(days, [key, day], "left")
-            .withColumn(previous, F.coalesce(F.col("_tr_prev_in_day"), F.col("_tr_prev_day_last")))
-            .drop(day, "_tr_prev_in_day", "_tr_prev_day_last"))
+    positioned = with_position(df, [F.col(key), F.col(time), F.col(tie)], "_tr_p")
+    before = positioned.select((F.col("_tr_p") + 1).alias("_tr_p"), F.col(key).alias("_tr_key"),
+                               F.col(time).alias("_tr_time"))
+    return (positioned.join(before, "_tr_p", "left")
+            .withColumn(previous, F.when(F.col("_tr_key") == F.col(key), F.col("_tr_time")))
+            .drop("_tr_p", "_tr_key", "_tr_time"))

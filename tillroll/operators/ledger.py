@@ -5,10 +5,12 @@ an in-period order, with the line amount and whether the order counts as net
 sales. Copies of rows are removed before the join; order times are parsed from
 text; lines without a price drop out.
 
-Partitioning: both raw tables are hash-partitioned on ``order_id`` before their
-whole-row de-duplication. Whole-row keys contain ``order_id``, so Spark reuses
-that partitioning for the de-duplication and again for the order/line join:
-each table is shuffled exactly once.
+Partitioning: copies are removed with a whole-row ``dropDuplicates``, which
+Spark combines map-side before its shuffle, so even a group of copies holding
+a large share of a table collapses before it moves. The order/line join then
+shuffles on ``order_id``; adaptive execution splits the partition of an order
+with very many lines (or broadcasts the order headers when they are small).
+Period and price filters run below the de-duplication.
 """
 
 from __future__ import annotations
@@ -38,13 +40,13 @@ def is_net_status(status):
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Order header rows with exact copies removed, partitioned by order_id."""
-    return orders.repartition("order_id").dropDuplicates()
+    """Order header rows with exact copies removed."""
+    return orders.dropDuplicates()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order line rows with exact copies removed, partitioned by order_id."""
-    return lines.repartition("order_id").dropDuplicates()
+    """Order line rows with exact copies removed."""
+    return lines.dropDuplicates()
 
 
 def timed_orders(orders: DataFrame) -> DataFrame:
