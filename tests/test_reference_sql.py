@@ -12,7 +12,7 @@ import pytest
 
 from tests_compare import compare
 
-PLAN_MODULES = ["ledger", "portfolio", "customers", "cohorts", "weblog", "ltv", "discounts", "timeseries", "appends",
+PLAN_MODULES = ["ledger", "portfolio", "customers", "cohorts", "weblog", "ltv", "discounts", "timeseries", "appends", "merchandising",
                 "comparisons", "kpis", "summaries", "streams"]
 
 
