@@ -44,13 +44,15 @@ def cohort_retention_job(spark: SparkSession, data_dir: str, output_dir: str | N
     comparisons, returns the retention matrix."""
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "cohort_retention", output_dir)
-    net = out.write(shop.net, "net_ledger")
-    catalogue = out.write(shop.clean_products, "clean_products")
-    facts = out.write(K.second_purchase_facts(net, catalogue), "second_purchase_facts")
-    out.write(K.second_purchase_rates(facts), "second_purchase_rates")
-    out.write(K.cohort_quality_fixed(net), "cohort_quality_fixed")
-    out.write(K.cohort_quality_unbounded(net), "cohort_quality_unbounded")
-    out.write(K.cohort_channel_strata(net), "cohort_channel_strata")
+    base = out.write_many({"net_ledger": shop.net, "clean_products": shop.clean_products})
+    net = base["net_ledger"]
+    facts = out.write(K.second_purchase_facts(net, base["clean_products"]), "second_purchase_facts")
+    out.write_many({
+        "second_purchase_rates": K.second_purchase_rates(facts),
+        "cohort_quality_fixed": K.cohort_quality_fixed(net),
+        "cohort_quality_unbounded": K.cohort_quality_unbounded(net),
+        "cohort_channel_strata": K.cohort_channel_strata(net),
+    })
     return K.retention_matrix(net)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,17 @@ class RunOutput:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def write_many(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables concurrently and return the stored tables.
+
+        Each write is its own Spark job; submitting them from several threads
+        lets the scheduler run their stages side by side instead of leaving
+        executors idle between small jobs. The first failure is raised.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
 
 def report(name: str, df: DataFrame) -> dict:
     """Compute a small one-row report (counts), log it and return it."""

@@ -49,12 +49,14 @@ def comparative_analysis_job(spark: SparkSession, data_dir: str, output_dir: str
     ledger = out.write(shop.ledger, "ledger_lines")
     facts = out.write(order_facts(ledger), "order_facts")
     net_orders = facts.where("is_net")
-    compare = out.write(Q.channel_compare(net_orders), "channel_compare")
-    strata = out.write(Q.channel_age_strata(net_orders, shop.customers), "channel_age_strata")
-    groups = out.write(Q.return_study_groups(facts), "return_study_groups")
-    out.write(Q.return_repurchase_effect(groups, facts), "return_repurchase_effect")
-    out.write(Q.first_discount_effect(ledger), "first_discount_effect")
-    return Q.channel_adjusted_aov(compare, strata)
+    stored = out.write_many({
+        "channel_compare": Q.channel_compare(net_orders),
+        "channel_age_strata": Q.channel_age_strata(net_orders, shop.customers),
+        "return_study_groups": Q.return_study_groups(facts),
+        "first_discount_effect": Q.first_discount_effect(ledger),
+    })
+    out.write(Q.return_repurchase_effect(stored["return_study_groups"], facts), "return_repurchase_effect")
+    return Q.channel_adjusted_aov(stored["channel_compare"], stored["channel_age_strata"])
 
 
 # Reference SQL (DuckDB dialect).

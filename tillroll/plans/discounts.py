@@ -32,11 +32,13 @@ def discount_effect_job(spark: SparkSession, data_dir: str, output_dir: str | No
     """End-to-end discount review: writes dependency and what-if tables, returns the bands."""
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "discount_effect", output_dir)
-    catalogue = out.write(shop.clean_products, "clean_products")
-    net_margin = out.write(shop.net_margin, "net_ledger_margin")
-    out.write(D.discount_dependency(net_margin, catalogue), "discount_dependency")
-    out.write(D.discount_scenarios(net_margin), "discount_scenarios")
-    out.write(D.discount_breakeven(net_margin), "discount_breakeven")
+    base = out.write_many({"clean_products": shop.clean_products, "net_ledger_margin": shop.net_margin})
+    catalogue, net_margin = base["clean_products"], base["net_ledger_margin"]
+    out.write_many({
+        "discount_dependency": D.discount_dependency(net_margin, catalogue),
+        "discount_scenarios": D.discount_scenarios(net_margin),
+        "discount_breakeven": D.discount_breakeven(net_margin),
+    })
     return D.discount_bands(net_margin)
 
 

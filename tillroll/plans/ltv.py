@@ -64,15 +64,20 @@ def ltv_churn_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     out = RunOutput(spark, "ltv_churn", output_dir)
     net_margin = out.write(shop.net_margin, "net_ledger_margin")
     ltv = out.write(V.customer_ltv(net_margin), "customer_ltv")
-    out.write(V.ltv_distribution(ltv), "ltv_distribution")
-    out.write(V.ltv_concentration(ltv), "ltv_concentration")
-    out.write(V.cohort_ltv_curve(net_margin), "cohort_ltv_curve")
-    out.write(V.acquisition_cost_cap(net_margin), "acquisition_cost_cap")
-    gaps = out.write(V.repurchase_gaps(net_margin), "repurchase_gaps")
-    out.write(V.churn_sensitivity(net_margin, gaps), "churn_sensitivity")
-    card = out.write(V.churn_scorecard(net_margin, shop.web_logs), "churn_scorecard")
-    out.write(V.churn_priority(card), "churn_priority")
-    out.write(V.risk_value_counts(card), "risk_value_counts")
+    stored = out.write_many({
+        "ltv_distribution": V.ltv_distribution(ltv),
+        "ltv_concentration": V.ltv_concentration(ltv),
+        "cohort_ltv_curve": V.cohort_ltv_curve(net_margin),
+        "acquisition_cost_cap": V.acquisition_cost_cap(net_margin),
+        "repurchase_gaps": V.repurchase_gaps(net_margin),
+        "churn_scorecard": V.churn_scorecard(net_margin, shop.web_logs),
+    })
+    card = stored["churn_scorecard"]
+    out.write_many({
+        "churn_sensitivity": V.churn_sensitivity(net_margin, stored["repurchase_gaps"]),
+        "churn_priority": V.churn_priority(card),
+        "risk_value_counts": V.risk_value_counts(card),
+    })
     return card
 
 

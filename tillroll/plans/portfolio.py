@@ -60,15 +60,18 @@ def product_portfolio_job(spark: SparkSession, data_dir: str, output_dir: str |
     diagnosis tables, and returns the category matrix."""
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "product_portfolio", output_dir)
-    catalogue = out.write(shop.clean_products, "clean_products")
-    ledger = out.write(shop.ledger, "ledger_lines")
+    base = out.write_many({"clean_products": shop.clean_products, "ledger_lines": shop.ledger})
+    catalogue, ledger = base["clean_products"], base["ledger_lines"]
     net = ledger.where("is_net")
-    out.write(P.category_lift(net, catalogue), "category_lift")
-    out.write(P.product_bundles(net, catalogue), "product_bundles")
-    diagnosis = out.write(P.price_diagnosis(shop.products, ledger), "price_diagnosis")
-    out.write(P.price_anomaly_counts(diagnosis), "price_anomaly_counts")
-    out.write(P.price_fix_priority(diagnosis), "price_fix_priority")
-    out.write(P.margin_basis_compare(ledger, catalogue), "margin_basis_compare")
+    stored = out.write_many({
+        "category_lift": P.category_lift(net, catalogue),
+        "product_bundles": P.product_bundles(net, catalogue),
+        "price_diagnosis": P.price_diagnosis(shop.products, ledger),
+        "margin_basis_compare": P.margin_basis_compare(ledger, catalogue),
+    })
+    diagnosis = stored["price_diagnosis"]
+    out.write_many({"price_anomaly_counts": P.price_anomaly_counts(diagnosis),
+                    "price_fix_priority": P.price_fix_priority(diagnosis)})
     return P.category_matrix(P.ledger_margin(ledger, catalogue))
 
 

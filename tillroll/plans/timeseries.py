@@ -45,11 +45,13 @@ def sales_time_series_job(spark: SparkSession, data_dir: str, output_dir: str |
     out = RunOutput(spark, "sales_time_series", output_dir)
     net = out.write(shop.net, "net_ledger")
     daily = out.write(T.daily_revenue(net), "daily_revenue")
-    out.write(T.hourly_demand(net), "hourly_demand")
-    out.write(T.peak_hours(net), "peak_hours")
-    out.write(T.channel_peak_hours(net), "channel_peak_hours")
-    out.write(T.revenue_forecast(daily), "revenue_forecast")
-    out.write(T.forecast_backtest(daily), "forecast_backtest")
+    out.write_many({
+        "hourly_demand": T.hourly_demand(net),
+        "peak_hours": T.peak_hours(net),
+        "channel_peak_hours": T.channel_peak_hours(net),
+        "revenue_forecast": T.revenue_forecast(daily),
+        "forecast_backtest": T.forecast_backtest(daily),
+    })
     return T.weekly_trend(daily)
 
 

@@ -65,13 +65,15 @@ def funnel_conversion_job(spark: SparkSession, data_dir: str, output_dir: str |
     out = RunOutput(spark, "funnel_conversion", output_dir)
     # One pass over the log for the per-session flags; the three session
     # analyses then read that much smaller table.
-    sessions = out.write(W.session_flags(shop.logs), "session_flags")
-    out.write(W.hourly_conversion_of_sessions(sessions), "hourly_conversion")
-    out.write(W.weekday_hour_conversion_of_sessions(sessions), "weekday_hour_conversion")
-    net = out.write(shop.net, "net_ledger")
-    out.write(W.log_order_totals(shop.web_logs, net), "log_order_totals")
-    out.write(W.log_order_monthly(shop.web_logs, net), "log_order_monthly")
-    out.write(W.log_order_match(shop.web_logs, net), "log_order_match")
+    base = out.write_many({"session_flags": W.session_flags(shop.logs), "net_ledger": shop.net})
+    sessions, net = base["session_flags"], base["net_ledger"]
+    out.write_many({
+        "hourly_conversion": W.hourly_conversion_of_sessions(sessions),
+        "weekday_hour_conversion": W.weekday_hour_conversion_of_sessions(sessions),
+        "log_order_totals": W.log_order_totals(shop.web_logs, net),
+        "log_order_monthly": W.log_order_monthly(shop.web_logs, net),
+        "log_order_match": W.log_order_match(shop.web_logs, net),
+    })
     return W.funnel_of_sessions(sessions)
 
 
