@@ -116,3 +116,19 @@ def test_head_per_group_with_a_hot_group(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))[:3]
         expected += [(g, k + 1, r[2]) for k, r in enumerate(mine)]
     assert got == sorted(expected)
+
+
+def test_csv_extracts_round_trip_to_the_same_ledger(spark, data_root, scratch_dir):
+    from tillroll.operators.ledger import build_ledger
+    from tillroll.sources import ShopData
+    from tillroll.sources.tables import SCHEMAS, read_named
+    source = f"{data_root}/odd"
+    for name in SCHEMAS:
+        (read_named(spark, source, name).write.option("header", True)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{scratch_dir}/{name}.csv"))
+    from_csv = ShopData(spark, scratch_dir, fmt="csv")
+    from_parquet = ShopData(spark, source)
+    assert from_csv.ledger.exceptAll(from_parquet.ledger).count() == 0
+    assert from_parquet.ledger.exceptAll(from_csv.ledger).count() == 0
+    assert from_csv.logs.exceptAll(from_parquet.logs).count() == 0
+    assert build_ledger(from_csv.orders, from_csv.lines).count() == from_parquet.ledger.count()

@@ -5,6 +5,7 @@ from tillroll.sources.tables import (
     SCHEMAS,
     SchemaMismatch,
     check_schema,
+    read_csv_table,
     read_named,
     read_table,
     table_path,
@@ -12,6 +13,6 @@ from tillroll.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "SchemaMismatch", "ShopData", "check_schema", "read_named", "read_table",
+    "SCHEMAS", "SchemaMismatch", "ShopData", "check_schema", "read_csv_table", "read_named", "read_table",
     "table_path", "typed_logs",
 ]

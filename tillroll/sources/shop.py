@@ -13,39 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ledger as L
 from tillroll.operators import products as P
-from tillroll.sources.tables import read_named, table_path, typed_logs
+from tillroll.sources.tables import LOG_COLUMNS, read_named, table_path, typed_logs
 
 
 class ShopData:
     """Raw and derived shop tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 period_start: str = L.PERIOD_START, period_end: str = L.PERIOD_END):
+                 period_start: str = L.PERIOD_START, period_end: str = L.PERIOD_END, fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
         self.period_start = period_start
         self.period_end = period_end
 
     # Raw tables, read with declared schemas.
     @cached_property
     def orders(self) -> DataFrame:
-        return read_named(self.spark, self.data_dir, "shop_orders")
+        return read_named(self.spark, self.data_dir, "shop_orders", self.fmt)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_named(self.spark, self.data_dir, "order_lines")
+        return read_named(self.spark, self.data_dir, "order_lines", self.fmt)
 
     @cached_property
     def products(self) -> DataFrame:
-        return read_named(self.spark, self.data_dir, "shop_products")
+        return read_named(self.spark, self.data_dir, "shop_products", self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return read_named(self.spark, self.data_dir, "shop_customers")
+        return read_named(self.spark, self.data_dir, "shop_customers", self.fmt)
 
     @cached_property
     def web_logs(self) -> DataFrame:
-        return read_named(self.spark, self.data_dir, "web_logs")
+        return read_named(self.spark, self.data_dir, "web_logs", self.fmt)
 
     @property
     def web_logs_path(self) -> str:
@@ -54,13 +55,10 @@ class ShopData:
     @cached_property
     def logs(self) -> DataFrame:
         """The five analysis columns of the log, every stored row."""
+        if self.fmt == "csv":
+            return self.web_logs.select(*LOG_COLUMNS)
         return typed_logs(self.spark, self.web_logs_path)
 
-    @cached_property
-    def distinct_events(self) -> DataFrame:
-        """Log events with re-delivered copies removed (equal log_id counts once)."""
-        return self.web_logs.dropDuplicates(["log_id"])
-
     # Derived tables.
     @cached_property
     def ledger(self) -> DataFrame:

@@ -99,8 +99,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw shop tables from a data folder."""
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV extracts with a header and a declared schema.
+
+    Header names must match the declared columns; a file whose values do not
+    fit the declared types fails the read (FAILFAST) instead of turning into
+    nulls. Dirty columns are declared as text and parsed by the operators.
+    """
+    return (spark.read.schema(schema)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("mode", "FAILFAST")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .csv(path))
+
+
+def read_named(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one of the raw shop tables from a data folder (Parquet or CSV)."""
+    if fmt == "csv":
+        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])
     return read_table(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
