@@ -132,3 +132,9 @@ def test_csv_extracts_round_trip_to_the_same_ledger(spark, data_root, scratch_di
     assert from_parquet.ledger.exceptAll(from_csv.ledger).count() == 0
     assert from_csv.logs.exceptAll(from_parquet.logs).count() == 0
     assert build_ledger(from_csv.orders, from_csv.lines).count() == from_parquet.ledger.count()
+
+
+def test_command_line_lists_every_job():
+    from tillroll.__main__ import jobs
+    names = jobs()
+    assert len(names) >= 105 and "revenue_briefing" in names and "daily_active_users_stream" in names
