@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,22 @@ class RunOutput:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def write_many(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    def write_many(self, tables: dict[str, DataFrame | Callable[[], DataFrame]],
+                   parallel: int = 4) -> dict[str, DataFrame]:
         """Write independent tables concurrently and return the stored tables.
 
         Each write is its own Spark job; submitting them from several threads
         lets the scheduler run their stages side by side instead of leaving
-        executors idle between small jobs. The first failure is raised.
+        executors idle between small jobs. A value may be a function building
+        the frame, for frames whose construction itself runs Spark jobs (global
+        positions); it is then built in the worker thread too. The first
+        failure is raised.
         """
+        def build_and_write(name: str, table) -> DataFrame:
+            return self.write(table() if callable(table) else table, name)
+
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            futures = {name: pool.submit(build_and_write, name, table) for name, table in tables.items()}
             return {name: future.result() for name, future in futures.items()}
 
 

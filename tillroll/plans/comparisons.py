@@ -52,7 +52,7 @@ def comparative_analysis_job(spark: SparkSession, data_dir: str, output_dir: str
     stored = out.write_many({
         "channel_compare": Q.channel_compare(net_orders),
         "channel_age_strata": Q.channel_age_strata(net_orders, shop.customers),
-        "return_study_groups": Q.return_study_groups(facts),
+        "return_study_groups": lambda: Q.return_study_groups(facts),
         "first_discount_effect": Q.first_discount_effect(ledger),
     })
     out.write(Q.return_repurchase_effect(stored["return_study_groups"], facts), "return_repurchase_effect")

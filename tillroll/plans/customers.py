@@ -42,7 +42,8 @@ def rfm_segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | N
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "rfm_segmentation", output_dir)
     values = out.write(C.rfm_values(shop.net, shop.customers), "rfm_values")
-    stored = out.write_many({"rfm_segments": C.rfm_segments(values), "membership_tiers": C.membership_tiers(values)})
+    stored = out.write_many({"rfm_segments": lambda: C.rfm_segments(values),
+                             "membership_tiers": lambda: C.membership_tiers(values)})
     out.write_many({"rfm_segment_summary": C.rfm_segment_summary(stored["rfm_segments"]),
                     "membership_budget": C.membership_budget(stored["membership_tiers"])})
     return stored["rfm_segments"]

@@ -65,17 +65,17 @@ def ltv_churn_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     net_margin = out.write(shop.net_margin, "net_ledger_margin")
     ltv = out.write(V.customer_ltv(net_margin), "customer_ltv")
     stored = out.write_many({
-        "ltv_distribution": V.ltv_distribution(ltv),
-        "ltv_concentration": V.ltv_concentration(ltv),
+        "ltv_distribution": lambda: V.ltv_distribution(ltv),
+        "ltv_concentration": lambda: V.ltv_concentration(ltv),
         "cohort_ltv_curve": V.cohort_ltv_curve(net_margin),
         "acquisition_cost_cap": V.acquisition_cost_cap(net_margin),
-        "repurchase_gaps": V.repurchase_gaps(net_margin),
-        "churn_scorecard": V.churn_scorecard(net_margin, shop.web_logs),
+        "repurchase_gaps": lambda: V.repurchase_gaps(net_margin),
+        "churn_scorecard": lambda: V.churn_scorecard(net_margin, shop.web_logs),
     })
     card = stored["churn_scorecard"]
     out.write_many({
         "churn_sensitivity": V.churn_sensitivity(net_margin, stored["repurchase_gaps"]),
-        "churn_priority": V.churn_priority(card),
+        "churn_priority": lambda: V.churn_priority(card),
         "risk_value_counts": V.risk_value_counts(card),
     })
     return card
