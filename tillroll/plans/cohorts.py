@@ -46,13 +46,13 @@ def cohort_retention_job(spark: SparkSession, data_dir: str, output_dir: str | N
     out = RunOutput(spark, "cohort_retention", output_dir)
     base = out.write_many({"net_ledger": shop.net, "clean_products": shop.clean_products})
     net = base["net_ledger"]
-    facts = out.write(K.second_purchase_facts(net, base["clean_products"]), "second_purchase_facts")
-    out.write_many({
-        "second_purchase_rates": K.second_purchase_rates(facts),
+    stored = out.write_many({
+        "second_purchase_facts": K.second_purchase_facts(net, base["clean_products"]),
         "cohort_quality_fixed": K.cohort_quality_fixed(net),
         "cohort_quality_unbounded": K.cohort_quality_unbounded(net),
         "cohort_channel_strata": K.cohort_channel_strata(net),
     })
+    out.write(K.second_purchase_rates(stored["second_purchase_facts"]), "second_purchase_rates")
     return K.retention_matrix(net)
 
 

@@ -59,12 +59,12 @@ def revenue_briefing(spark: SparkSession, data_dir: str, output_dir: str | None
 
     shop = ShopData(spark, data_dir)
     out = RunOutput(spark, "revenue_briefing", output_dir)
-    ledger = out.write(shop.ledger, "ledger_lines")
-    net = L.net_ledger(ledger)
-    out.write_many({
+    ledger = out.write_many({
+        "ledger_lines": shop.ledger,
         "ledger_audit": L.ledger_audit(shop.orders, shop.lines, shop.period_start, shop.period_end),
-        "growth_drivers": L.growth_drivers(L.growth_decomposition(net)),
-    })
+    })["ledger_lines"]
+    net = L.net_ledger(ledger)
+    out.write(L.growth_drivers(L.growth_decomposition(net)), "growth_drivers")
     recon = L.monthly_reconciliation(ledger)
     buyers = (net.groupBy(F.trunc(F.to_date("order_datetime"), "month").alias("month"))
               .agg(F.count_distinct("customer_id").alias("buyers")))
