@@ -155,3 +155,13 @@ def test_top_pairs_match_brute_force_with_large_baskets(spark, max_items):
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     got = [((r["a"], r["b"]), r["together"]) for r in top_pairs(held, "item", 5, max_items).collect()]
     assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == expected
+
+
+def test_labeled_audit_equals_appending_the_slices(spark):
+    from tillroll.operators.appends import append_audit, labeled_audit
+    rows = [(1, "a", "m1"), (1, "a", "m1"), (2, "b", "m1"), (2, "b", "m2"), (3, "c", "m3")]
+    table = spark.createDataFrame(rows, "id int, name string, source string")
+    slices = [(m, table.where(F.col("source") == m).drop("source")) for m in ["m1", "m2", "m4"]]
+    one_pass = sorted(tuple(r) for r in labeled_audit(table, "source", ["m1", "m2", "m4"]).collect())
+    appended = sorted(tuple(r) for r in append_audit(slices).collect())
+    assert one_pass == appended == [("m1", 3, 4, 2), ("m2", 1, 4, 2), ("m4", 0, 4, 2)]

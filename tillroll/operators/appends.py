@@ -54,6 +54,24 @@ def append_audit(parts: list[tuple[str, DataFrame]], label: str = "source") -> D
             .crossJoin(F.broadcast(totals)))
 
 
+def labeled_audit(table: DataFrame, label: str, sources: list[str]) -> DataFrame:
+    """``append_audit`` for slices that are the ``label`` groups of one table.
+
+    One pass instead of one scan per slice: rows per listed source (0 if
+    empty), UNION ALL rows of those sources and their UNION DISTINCT rows
+    (the label itself not compared).
+    """
+    kept = table.where(F.col(label).isin(*sources))
+    payload = [c for c in kept.columns if c != label]
+    totals = kept.agg(F.count(F.lit(1)).alias("union_all_rows")).crossJoin(
+        kept.select(*payload).distinct().agg(F.count(F.lit(1)).alias("union_distinct_rows")))
+    per = kept.groupBy(label).agg(F.count(F.lit(1)).alias("slice_rows"))
+    names = table.sparkSession.createDataFrame([(s,) for s in sources], f"{label} string")
+    return (names.join(per, label, "left")
+            .select(label, F.coalesce(F.col("slice_rows"), F.lit(0)).cast("bigint").alias("slice_rows"))
+            .crossJoin(F.broadcast(totals)))
+
+
 def head_per_group(df: DataFrame, group: str, order: list[Column], n: int,
                    position: str = "position", buckets: int = SALT_BUCKETS) -> DataFrame:
     """The first ``n`` rows of each ``group`` in ``order`` (which must be total), numbered 1..n."""

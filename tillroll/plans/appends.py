@@ -14,19 +14,23 @@ FIRST_MONTH, LAST_MONTH = "2024-01", "2024-06"
 HEAD_ROWS = 3
 
 
-def _monthly(df: DataFrame, time_col: str, first: str, last: str) -> list[tuple[str, DataFrame]]:
-    month = F.date_format(time_col, "yyyy-MM")
-    return [(m[:7], df.where(month == m[:7])) for m in month_list(first, last)]
+def _months(first: str, last: str) -> list[str]:
+    return [m[:7] for m in month_list(first, last)]
 
 
 def monthly_slice_heads(spark: SparkSession, data_dir: str, first: str = FIRST_MONTH, last: str = LAST_MONTH,
                         rows: int = HEAD_ROWS) -> DataFrame:
-    """Append the net ledger's monthly slices with a source label and show the
-    first lines (lowest order_item_id) of each slice, to eyeball every extract."""
+    """Label the net ledger's lines with their monthly slice and show the first
+    lines (lowest order_item_id) of each slice, to eyeball every extract.
+
+    The slices are the month groups of one table, so the ledger is read once
+    rather than once per slice.
+    """
     net = ShopData(spark, data_dir).net.select(
         "order_item_id", "order_id", "customer_id", "order_datetime", "channel", "line_amount")
-    appended = A.append_tables(_monthly(net, "order_datetime", first, last))
-    heads = A.head_per_group(appended, "source", [F.col("order_item_id")], rows)
+    labeled = (net.withColumn("source", F.date_format("order_datetime", "yyyy-MM"))
+               .where(F.col("source").isin(*_months(first, last))))
+    heads = A.head_per_group(labeled, "source", [F.col("order_item_id")], rows)
     return heads.select("source", "position", "order_item_id", "order_id", "customer_id", "order_datetime",
                         "channel", "line_amount")
 
@@ -34,11 +38,11 @@ def monthly_slice_heads(spark: SparkSession, data_dir: str, first: str = FIRST_M
 def monthly_slice_audit(spark: SparkSession, data_dir: str, first: str = FIRST_MONTH,
                         last: str = LAST_MONTH) -> DataFrame:
     """Reconcile appending the raw order rows of each month as separate extracts:
-    rows per slice, UNION ALL rows (their sum) and UNION DISTINCT rows (copies removed)."""
+    rows per slice, UNION ALL rows (their sum) and UNION DISTINCT rows (copies
+    removed), computed in one pass over the order table."""
     orders = ShopData(spark, data_dir).orders
-    timed = orders.withColumn("_t", parse_order_time(F.col("order_datetime")))
-    parts = [(name, part.drop("_t")) for name, part in _monthly(timed, "_t", first, last)]
-    return A.append_audit(parts)
+    labeled = orders.withColumn("source", F.date_format(parse_order_time(F.col("order_datetime")), "yyyy-MM"))
+    return A.labeled_audit(labeled, "source", _months(first, last))
 
 
 # Reference SQL (DuckDB dialect).
