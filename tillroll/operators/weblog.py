@@ -160,8 +160,13 @@ def web_orders(net: DataFrame) -> DataFrame:
     return net.where(F.col("channel") == "web").select("order_id", "customer_id", "order_datetime").distinct()
 
 
-def log_order_totals(web_logs: DataFrame, net: DataFrame) -> DataFrame:
-    purchases = logged_purchases(web_logs).agg(
+def log_order_totals(web_logs: DataFrame, net: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
+    """Logged purchases and their customers against net web orders, plus anonymous events.
+
+    ``purchases`` may be a stored ``logged_purchases`` table, so several
+    reconciliations share one pass over the log.
+    """
+    purchases = (logged_purchases(web_logs) if purchases is None else purchases).agg(
         F.count(F.lit(1)).alias("purchase_events"),
         F.count_distinct("customer_id").alias("purchase_customers"))
     orders = web_orders(net).agg(F.count(F.lit(1)).alias("web_orders"),
@@ -173,11 +178,12 @@ def log_order_totals(web_logs: DataFrame, net: DataFrame) -> DataFrame:
                     "anonymous_events"))
 
 
-def log_order_monthly(web_logs: DataFrame, net: DataFrame) -> DataFrame:
+def log_order_monthly(web_logs: DataFrame, net: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
     """Monthly sums of daily order and logged-purchase counts on one month spine."""
+    purchases = logged_purchases(web_logs) if purchases is None else purchases
     o_daily = (web_orders(net).groupBy(F.to_date("order_datetime").alias("d"))
                .agg(F.count(F.lit(1)).alias("o"), F.count_distinct("customer_id").alias("oc")))
-    l_daily = (logged_purchases(web_logs).groupBy(F.to_date("event_time").alias("d"))
+    l_daily = (purchases.groupBy(F.to_date("event_time").alias("d"))
                .agg(F.count(F.lit(1)).alias("l"), F.count_distinct("customer_id").alias("lc")))
     o_month = o_daily.groupBy(F.trunc("d", "month").alias("month")).agg(
         F.sum("o").alias("web_orders"), F.sum("oc").alias("order_customer_days"))
@@ -201,12 +207,12 @@ def log_order_monthly(web_logs: DataFrame, net: DataFrame) -> DataFrame:
                          side("purchase_events", in_l), side("log_customer_days", in_l))
 
 
-def log_order_match(web_logs: DataFrame, net: DataFrame) -> DataFrame:
+def log_order_match(web_logs: DataFrame, net: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
     """Customer-days with a web order, a logged purchase, or both; match rate."""
+    purchases = logged_purchases(web_logs) if purchases is None else purchases
     o = (web_orders(net).select("customer_id", F.to_date("order_datetime").alias("d")).distinct()
          .withColumn("_o", F.lit(True)))
-    lg = (web_logs.where((F.col("event_type") == "purchase") & F.col("customer_id").isNotNull())
-          .select("customer_id", F.to_date("event_time").alias("d")).distinct()
+    lg = (purchases.select("customer_id", F.to_date("event_time").alias("d")).distinct()
           .withColumn("_l", F.lit(True)))
     counts = o.join(lg, ["customer_id", "d"], "full").agg(
         F.count_if(F.col("_o") & F.col("_l").isNull()).alias("orders_only"),

@@ -65,14 +65,15 @@ def funnel_conversion_job(spark: SparkSession, data_dir: str, output_dir: str |
     out = RunOutput(spark, "funnel_conversion", output_dir)
     # One pass over the log for the per-session flags; the three session
     # analyses then read that much smaller table.
-    base = out.write_many({"session_flags": W.session_flags(shop.logs), "net_ledger": shop.net})
-    sessions, net = base["session_flags"], base["net_ledger"]
+    base = out.write_many({"session_flags": W.session_flags(shop.logs), "net_ledger": shop.net,
+                           "logged_purchases": W.logged_purchases(shop.web_logs)})
+    sessions, net, purchases = base["session_flags"], base["net_ledger"], base["logged_purchases"]
     out.write_many({
         "hourly_conversion": W.hourly_conversion_of_sessions(sessions),
         "weekday_hour_conversion": W.weekday_hour_conversion_of_sessions(sessions),
-        "log_order_totals": W.log_order_totals(shop.web_logs, net),
-        "log_order_monthly": W.log_order_monthly(shop.web_logs, net),
-        "log_order_match": W.log_order_match(shop.web_logs, net),
+        "log_order_totals": W.log_order_totals(shop.web_logs, net, purchases),
+        "log_order_monthly": W.log_order_monthly(shop.web_logs, net, purchases),
+        "log_order_match": W.log_order_match(shop.web_logs, net, purchases),
     })
     return W.funnel_of_sessions(sessions)
 
