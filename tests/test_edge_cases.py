@@ -271,3 +271,15 @@ def test_kpi_report_strict_mode_stops_before_writing(spark, scratch_dir):
     assert again.count() == 6
     files = spark.read.option("header", True).csv(f"{out}/monthly_report_csv")
     assert files.count() == 6 and "channel_aov" not in files.columns
+
+
+def test_enrichment_counts_match_the_join(spark, scratch_dir):
+    from tillroll.operators.demographics import enrichment_counts
+    from tillroll.sources import ShopData
+    data = write_shop(spark, scratch_dir, shop_orders=[order(1, customer_id=5), order(2, customer_id=6)],
+                      order_lines=[line(1, 1), line(2, 1), line(3, 2)],
+                      shop_customers=[{"customer_id": 5}, {"customer_id": 5, "city": "B"}])
+    shop = ShopData(spark, data)
+    counts = enrichment_counts(shop.ledger, shop.customers).first()
+    assert (counts["lines_before"], counts["lines_after"]) == (3, 2)
+    assert summaries.enriched_lines(spark, data).count() == 2

@@ -102,6 +102,13 @@ def enriched_lines(ledger: DataFrame, catalogue: DataFrame, customers: DataFrame
                     "line_amount", "is_net", "category", "gender", "age"))
 
 
+def enrichment_counts(ledger: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ledger lines before attaching the master and lines kept after, in one pass."""
+    ids = customers.select("customer_id").distinct().withColumn("_in_master", F.lit(True))
+    return (ledger.select("customer_id").join(ids, "customer_id", "left")
+            .agg(F.count(F.lit(1)).alias("lines_before"), F.count_if("_in_master").alias("lines_after")))
+
+
 def category_age_mix(enriched: DataFrame) -> DataFrame:
     """Age-band shares of gross lines within each category."""
     cells = (enriched.where(F.col("category").isNotNull())

@@ -41,9 +41,9 @@ def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines of master customers with category, gender and age; logs the
     row counts before and after attaching the master."""
     shop = ShopData(spark, data_dir)
-    enriched = G.enriched_lines(shop.ledger, shop.clean_products, shop.customers)
-    log.info("ledger lines before attaching the master: %s, after: %s", shop.ledger.count(), enriched.count())
-    return enriched
+    counts = G.enrichment_counts(shop.ledger, shop.customers).first()
+    log.info("ledger lines before attaching the master: %s, after: %s", counts["lines_before"], counts["lines_after"])
+    return G.enriched_lines(shop.ledger, shop.clean_products, shop.customers)
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
