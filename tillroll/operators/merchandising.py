@@ -49,6 +49,32 @@ def product_return_rates(ledger: DataFrame, catalogue: DataFrame) -> DataFrame:
                     "category_return_rate"))
 
 
+def cohort_discount_retention(net: DataFrame, last_month: str = "2024-06") -> DataFrame:
+    """Month-one retention of each first-purchase month, split by whether the
+    customer's first net order (earliest time, ties by order_id) had a discounted line.
+
+    retained = customers of the cohort with a net line in the following month;
+    the rate is null when that month lies after ``last_month``.
+    """
+    orders = (net.groupBy("customer_id", "order_id", "order_datetime")
+              .agg(F.max(F.col("discount") > 0).alias("discounted")))
+    first = (orders.groupBy("customer_id")
+             .agg(F.min_by(F.struct("order_datetime", "discounted"), F.struct("order_datetime", "order_id"))
+                  .alias("f"))
+             .select("customer_id", month_start(F.col("f.order_datetime")).alias("cohort_month"),
+                     F.col("f.discounted").alias("first_order_discounted")))
+    active = net.select("customer_id", month_start(F.col("order_datetime")).alias("month")).distinct()
+    retained = (active.join(first, "customer_id")
+                .where(F.col("month") == F.add_months("cohort_month", 1))
+                .select("customer_id").withColumn("_kept", F.lit(True)))
+    observable = F.add_months("cohort_month", 1) <= F.lit(f"{last_month}-01").cast("date")
+    return (first.join(retained, "customer_id", "left")
+            .groupBy("cohort_month", "first_order_discounted")
+            .agg(F.count(F.lit(1)).alias("cohort_size"), F.count_if("_kept").alias("retained"))
+            .select("cohort_month", "first_order_discounted", "cohort_size", "retained",
+                    F.when(observable, F.col("retained") / F.col("cohort_size")).alias("m1_retention")))
+
+
 def city_revenue_mix(net: DataFrame, customers: DataFrame) -> DataFrame:
     """Net buyers, orders, revenue and order value by the master city of the buyer.
 

@@ -19,6 +19,10 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.product_return_rates(shop.ledger, shop.clean_products)
 
 
+def cohort_discount_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.cohort_discount_retention(ShopData(spark, data_dir).net)
+
+
 def city_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     return X.city_revenue_mix(shop.net, shop.customers)
@@ -56,3 +60,18 @@ pcity AS (SELECT city, count(*) AS buyers, CAST(sum(orders) AS BIGINT) AS orders
 SELECT city, buyers, orders, revenue, revenue / orders AS aov, revenue / sum(revenue) OVER () AS revenue_share
 FROM pcity
 """
+
+COHORT_DISCOUNT_RETENTION_SQL = "WITH " + LEDGER_CTE + r""",
+o AS (SELECT customer_id, order_id, order_datetime, bool_or(discount > 0) AS discounted FROM net GROUP BY 1, 2, 3),
+f AS (SELECT customer_id, CAST(date_trunc('month', arg_min(order_datetime, (order_datetime, order_id))) AS DATE)
+               AS cohort_month,
+             arg_min(discounted, (order_datetime, order_id)) AS first_order_discounted
+      FROM o GROUP BY 1),
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_datetime) AS DATE) AS month FROM net),
+r AS (SELECT f.*, EXISTS (SELECT 1 FROM a WHERE a.customer_id = f.customer_id
+                          AND a.month = f.cohort_month + INTERVAL 1 MONTH) AS kept FROM f)
+SELECT cohort_month, first_order_discounted, count(*) AS cohort_size, count(*) FILTER (WHERE kept) AS retained,
+       CASE WHEN cohort_month + INTERVAL 1 MONTH <= DATE '2024-06-01'
+            THEN count(*) FILTER (WHERE kept) / count(*) END AS m1_retention
+FROM r GROUP BY 1, 2
+"""
