@@ -165,3 +165,11 @@ def test_labeled_audit_equals_appending_the_slices(spark):
     one_pass = sorted(tuple(r) for r in labeled_audit(table, "source", ["m1", "m2", "m4"]).collect())
     appended = sorted(tuple(r) for r in append_audit(slices).collect())
     assert one_pass == appended == [("m1", 3, 4, 2), ("m2", 1, 4, 2), ("m4", 0, 4, 2)]
+
+
+def test_command_line_runs_a_job_and_writes_csv(spark, data_root, scratch_dir):
+    from tillroll.__main__ import main
+    out = f"{scratch_dir}/channel_summary"
+    assert main(["run", "channel_summary", f"{data_root}/sf0.001", "--out", out, "--format", "csv"]) == 0
+    written = spark.read.option("header", True).csv(out)
+    assert written.columns[:2] == ["channel", "orders"] and written.count() == 3
