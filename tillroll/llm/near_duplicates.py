@@ -207,3 +207,19 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
                    & (F.col("x.root") != F.col("y.root")) & _possible("x", "y", percent)
                    & ~F.arrays_overlap("x.before", "y.before"))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
+def keep_one_per_group(documents: DataFrame, groups: DataFrame, id_column: str = "doc_id",
+                       text_column: str = "text") -> DataFrame:
+    """The documents that ``near_duplicates`` keeps, with all their columns.
+
+    Rows that repeat both id and text count once. Texts without words all stay.
+    """
+    def holding(found: DataFrame, how: str, ids: DataFrame) -> DataFrame:
+        ids = ids.select(F.col(id_column).alias("_id")).distinct()
+        return found.join(ids, F.col(id_column).eqNullSafe(F.col("_id")), how)
+
+    rest = holding(documents, "left_anti", groups.where("not kept"))
+    repeated = groups.where("kept and n_shingles > 0").groupBy(id_column).count().where("count > 1")
+    once = holding(rest, "left_semi", repeated).dropDuplicates([id_column, text_column])
+    return holding(rest, "left_anti", repeated).unionByName(once)
