@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _CHUNK_BYTES = 1 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +30,19 @@ _WORD_CODE = _CODE[_FOLDED].copy()
 _WORD_CODE[SPACE] = 0
 
 
+def in_small_batches(documents: DataFrame, rows: int = 500) -> DataFrame:
+    """Let Spark hand documents to Python at most ``rows`` at a time, as some are very long.
+
+    This sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch``,
+    unless it is lower already, and returns the documents unchanged.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(documents.sparkSession.conf.get(key))
+    if now <= 0 or now > rows:
+        documents.sparkSession.conf.set(key, rows)
+    return documents
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values so that every output bit depends on all input bits."""
     h = (h ^ (h >> np.uint64(32))) * _SPREAD

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import chunks, mix, shingle_sets, words
+from tillroll.llm.batches import chunks, in_small_batches, mix, shingle_sets, words
 
 _K1, _B = 1.2, 0.75
 _BLOCK = 32
@@ -197,7 +197,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
     """
     spark = documents.sparkSession
     items = items.select(F.col(item_id_column).alias("item_id"), F.col(item_text_column).cast("string").alias("text"))
-    documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     parts = max(1, -(-items.count() // items_per_index))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     kinds = documents.schema["id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import in_small_batches
+
 _LETTER_BITS = 6
 _LETTERS = 1 << _LETTER_BITS
 _GRAMS = _LETTERS ** 3
@@ -117,7 +119,7 @@ def learn_profiles(documents: DataFrame, text_column: str = "text", language_col
                 [pa.array([language] * len(found), pa.string()), pa.array(found, pa.int32()),
                  pa.array(total[found].astype(np.int64))], ["language", "gram", "count"])
 
-    known = documents.select(F.col(text_column).cast("string"), F.col(language_column).cast("string"))
+    known = in_small_batches(documents).select(F.col(text_column).cast("string"), F.col(language_column).cast("string"))
     counted = (known.dropna().mapInArrow(task, "language string, gram int, count long")
                .groupBy("language", "gram").agg(F.sum("count").alias("count")).toPandas())
     languages = sorted(set(counted["language"]))
@@ -162,5 +164,5 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text_co
 
     found = F.arrow_udf(task, "language string, score double")
     kept = [c for c in documents.columns if c not in (language, score)]
-    marked = documents.select(*kept, found(F.col(text_column).cast("string")).alias("_found"))
+    marked = in_small_batches(documents).select(*kept, found(F.col(text_column).cast("string")).alias("_found"))
     return marked.select(*kept, F.col("_found.language").alias(language), F.col("_found.score").alias(score))

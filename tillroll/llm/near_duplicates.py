@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import chunks, mix, shingle_sets, words
+from tillroll.llm.batches import chunks, in_small_batches, mix, shingle_sets, words
 from tillroll.llm.components import components
 from tillroll.llm.storage import WorkTables
 
@@ -143,7 +143,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     columns are ignored.
     """
     work = WorkTables(documents.sparkSession, "near-duplicates")
-    documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = work.store(_sign(documents, shingle_words, bands, rows), "signed")
     nodes = (signed.where("n > 0").groupBy("set_id")
              .agg(F.min("id").alias("first_id"), F.max("n").alias("n"), F.first("bands").alias("bands"))

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import in_small_batches
 from tillroll.llm.storage import WorkTables
 
 # The vocabulary's split pattern and its special token.
@@ -173,7 +174,7 @@ def pack_documents(documents: DataFrame, ranks_file: str | None = None, id_colum
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     work = WorkTables(documents.sparkSession, "packing")
-    documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     pieces = work.store(_pieces(documents, ranks, size, end_id, with_ids), "pieces")
     parts = work.store(pieces.groupBy("length", "part").count(), "parts")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

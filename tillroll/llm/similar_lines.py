@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import mix
+from tillroll.llm.batches import in_small_batches, mix
 from tillroll.llm.components import components
 from tillroll.llm.storage import WorkTables
 
@@ -213,7 +213,7 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     ignored.
     """
     work = WorkTables(documents.sparkSession, "similar-lines")
-    documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = work.store(_all_lines(documents), "lines")
     distinct = (_line_keys(documents, edits, shortest).groupBy("line_id")
                 .agg(F.first("letters").alias("letters"), F.first("keys").alias("keys"))
@@ -277,5 +277,5 @@ def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str
                 out.append(text)
             yield pa.array(out, pa.string())
 
-    marked = documents.join(cuts, F.col(id_column).eqNullSafe(F.col("_id")), "left")
+    marked = in_small_batches(documents).join(cuts, F.col(id_column).eqNullSafe(F.col("_id")), "left")
     return marked.withColumn(text_column, F.arrow_udf(without, "string")(text_column, "_gone")).select(*documents.columns)
