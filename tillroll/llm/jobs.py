@@ -9,7 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, near_duplicates, packing, similar_lines
+from tillroll.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    quality_ranking,
+    quality_rules,
+    repeated_passages,
+    similar_lines,
+    url_filter,
+    warc,
+)
+from tillroll.llm.storage import WorkTables
+
+# Which hosts and paths to take, before the URL model is asked.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +42,11 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
 
 
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances to the corpus's languages and the verdict of the quality rules for every document."""
+    return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the group of lines that differ from it by at most two edits."""
     return similar_lines.similar_lines(_table(spark, data_dir, "documents"))
@@ -46,3 +72,36 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and describe every capture."""
+    folder = f"{WorkTables(spark, 'archives').folder}/warc"
+    pages = _table(spark, data_dir, "pages")
+    warc.write_archives(pages, folder)
+    captures = warc.read_captures(spark, folder, with_payload=False)
+    note, page_id = F.col("metadata.fields"), pages.schema["page_id"].dataType
+    return captures.select(
+        F.try_element_at(note, F.lit("page-id")).cast(page_id).alias("page_id"),
+        F.try_element_at(note, F.lit("payload-bytes")).cast("long").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
+        F.try_element_at(note, F.lit("original-page-id")).cast(page_id).alias("refers_to"), "capture_id",
+        F.col("response.target_uri").alias("url"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels that are not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    model = quality_ranking.learn_quality(documents.where("not held_out"), _table(spark, data_dir, "labels"))
+    scored = quality_ranking.score_quality(documents, model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 25 or more words that repeat earlier text."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's URL, by rule or by the character models."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)

@@ -155,7 +155,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = work.store(members.join(shared, "bucket", "left_semi"), "members")
     chosen = work.store(nodes.join(members.select("node").distinct(), "node", "left_semi"), "chosen")
 
-    wanted = chosen.select(F.col("first_id").alias("wanted")).distinct()
+    wanted = work.store_side(chosen.select(F.col("first_id").alias("wanted")).distinct(), "wanted")
     sets = _shingles(documents.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi"), shingle_words)
     sets = sets.join(chosen.select("set_id", "node"), "set_id").dropDuplicates(["node"]).select("node", "shingles")
     sets = work.store(sets, "sets")
@@ -215,11 +215,15 @@ def keep_one_per_group(documents: DataFrame, groups: DataFrame, id_column: str =
 
     Rows that repeat both id and text count once. Texts without words all stay.
     """
+    work = WorkTables(documents.sparkSession, "one-per-group")
+    groups = work.store(groups, "groups")
+
     def holding(found: DataFrame, how: str, ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col(id_column).alias("_id")).distinct()
         return found.join(ids, F.col(id_column).eqNullSafe(F.col("_id")), how)
 
-    rest = holding(documents, "left_anti", groups.where("not kept"))
-    repeated = groups.where("kept and n_shingles > 0").groupBy(id_column).count().where("count > 1")
+    own_id = F.col(id_column).alias("_id")
+    rest = holding(documents, "left_anti", work.store_side(groups.where("not kept").select(own_id).distinct(), "gone"))
+    repeated = work.store_side(groups.where("kept and n_shingles > 0").groupBy(own_id).count().where("count > 1")
+                               .select("_id"), "repeated")
     once = holding(rest, "left_semi", repeated).dropDuplicates([id_column, text_column])
     return holding(rest, "left_anti", repeated).unionByName(once)

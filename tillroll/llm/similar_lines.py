@@ -262,6 +262,7 @@ def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str
     All columns and rows remain; texts without repeated lines do not change.
     """
     gone = F.when(~F.col("kept"), F.col("length"))
+    work = WorkTables(documents.sparkSession, "repeated-lines")
     cuts = (lines.groupBy(F.col(id_column).alias("_id"))
             .agg(F.collect_set(F.when(~F.col("kept"), F.col("line"))).alias("_gone"),
                  F.sum(gone).alias("_lost"), F.sum("length").alias("_all"))
@@ -277,5 +278,9 @@ def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str
                 out.append(text)
             yield pa.array(out, pa.string())
 
+    cuts = work.store(cuts, "cuts")
+    numbers = cuts.agg(F.sum(F.size("_gone") + 2)).first()[0] or 0
+    if numbers <= 4_000_000:  # 32 MB; more cuts are joined by shuffle
+        cuts = F.broadcast(cuts)
     marked = in_small_batches(documents).join(cuts, F.col(id_column).eqNullSafe(F.col("_id")), "left")
     return marked.withColumn(text_column, F.arrow_udf(without, "string")(text_column, "_gone")).select(*documents.columns)

@@ -7,6 +7,7 @@ can reach, so a lost executor costs only the tasks that were running on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import run_folder
 
@@ -25,3 +26,13 @@ class WorkTables:
         path = f"{self.folder}/{self._count:02d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def store_side(self, df: DataFrame, name: str, most: int = 1_000_000) -> DataFrame:
+        """Store a narrow table that documents are to be joined with.
+
+        Up to ``most`` rows of a few numbers fit into every executor and are
+        broadcast, so the texts stay where they are; a larger table is left to
+        a shuffle join.
+        """
+        stored = self.store(df, name)
+        return F.broadcast(stored) if stored.count() <= most else stored
