@@ -22,9 +22,9 @@ from tillroll.llm.storage import WorkTables
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-# Character classes in the order of the histogram. What is left without them and white space is the last class.
-CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r"[.,;:'\"()-]"}
-REST = r"[\p{Ll}\p{Lu}\p{Nd}.,;:'\"()\s-]+"
+# Classes of characters beside small letters: capitals, digits and punctuation. The rest is the last class.
+CLASSES = [r"\p{Lu}", r"\p{Nd}", r"[.,;:'\"()-]"]
+REST = r"[\p{Lu}\p{Nd}.,;:'\"()-]+"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -67,8 +67,8 @@ def text_counts(documents: DataFrame, text_column: str = "text", window: int = 5
     counted = documents.select("*", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"))
     return counted.select(
         "*", F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("_words"), window).cast("long").alias("n_repeat_words"))
 
@@ -82,12 +82,17 @@ def _histogram(counts: list[Column]) -> Column:
     return _let(F.array(*counts), shares)
 
 
-def _class_histogram(text: Column) -> Column:
-    """Shares of the character classes; white space is left out."""
-    def count(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern + "+", ""))
+def _class_histogram(text: Column, characters: Column) -> Column:
+    """Shares of the character classes among ``characters``, those in words. Most are small letters, so the
+    others are counted in what is left without them."""
+    def count(rest: Column, pattern: str) -> Column:
+        return F.length(rest) - F.length(F.regexp_replace(rest, pattern + "+", ""))
 
-    return _histogram([*map(count, CLASSES.values()), F.length(F.regexp_replace(text, REST, ""))])
+    def counts(rest: Column) -> Column:
+        other = [count(rest, pattern) for pattern in CLASSES]
+        return _histogram([characters.cast("int") - F.length(rest), *other, F.length(F.regexp_replace(rest, REST, ""))])
+
+    return _let(F.regexp_replace(text, r"[a-z\s\p{Ll}]+", ""), counts)
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -139,7 +144,7 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
                                  F.col(text_column).cast("string").alias("_text"))
     counted = text_counts(documents, "_text").select(
         "_id", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.when(F.col("word_chars") >= least_characters, _class_histogram(F.col("_text"))).alias("classes"),
+        F.when(F.col("word_chars") >= least_characters, _class_histogram(F.col("_text"), F.col("word_chars"))).alias("classes"),
         F.when(F.col("n_words") >= least_words, _word_histogram(F.col("_words"), common)).alias("common"))
     counted = work.store(counted, "counted")
 
@@ -151,7 +156,7 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
         return F.when(F.col(histogram).isNotNull(), found)
 
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
-    judged = counted.withColumns({"base_failed": failed, "class_distance": closest("classes", len(CLASSES) + 1),
+    judged = counted.withColumns({"base_failed": failed, "class_distance": closest("classes", len(CLASSES) + 2),
                                   "word_distance": closest("common", len(common))})
     near = ((F.coalesce("class_distance", F.lit(0.0)) <= class_limit)
             & (F.coalesce("word_distance", F.lit(0.0)) <= word_limit))
