@@ -24,6 +24,7 @@ _random = np.random.RandomState(20240601)
 _CODE = _random.randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.randint(1, 2**63, 4096, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _BLOCK = _random.randint(1, 2**63, 4096, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+_BLOCK[0] = 1  # so that a short word has the same hash in a short and in a long run of texts
 _FOLDED = np.arange(256)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 _WORD_CODE = _CODE[_FOLDED].copy()

@@ -125,7 +125,7 @@ def learn_profiles(documents: DataFrame, text_column: str = "text", language_col
     languages = sorted(set(counted["language"]))
     totals = np.zeros((_GRAMS, len(languages)), np.float32)
     totals[counted["gram"], [languages.index(x) for x in counted["language"]]] = np.sqrt(counted["count"])
-    blocks = totals.reshape(_LETTERS, -1, len(languages))
+    blocks = totals.reshape(_LETTERS, _LETTERS**2, len(languages))
     prototypes = np.zeros((dimensions, len(languages)), np.float32)
     for vectors, block in zip(_bound_grams(dimensions), blocks):
         prototypes += vectors.T @ block

@@ -76,7 +76,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     units = work.store(_sentences(documents, shortest), "sentences")
     repeated = (units.groupBy("unit").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
                 .where("n > 1").select("unit", "first"))
-    repeats = units.join(work.store_side(repeated, "repeated"), "unit").where(
+    repeats = units.join(work.store_side(repeated, "repeated", most=300_000), "unit").where(
         ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") == F.col("first.start"))))
     ordered = Window.partitionBy("id").orderBy("word")
     gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(ordered)

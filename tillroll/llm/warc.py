@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import in_small_batches
+from tillroll.llm.storage import WorkTables
 
 _END = "\r\n\r\n"
 RECORD_SCHEMA = ("record_id string, type string, concurrent_to string, target_uri string, refers_to string, "
@@ -68,6 +69,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                          html.alias("html"), sha1_base32(html).alias("digest"))
     copies = (pages.where(F.octet_length("html") >= least_bytes).groupBy("digest")
               .agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    copies = WorkTables(pages.sparkSession, "archives").store_side(copies, "copies", most=300_000)
     pages = pages.join(copies, "digest", "left")
     revisit = F.col("id") < F.col("original")
     key = F.col("id").cast("string")
