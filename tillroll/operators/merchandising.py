@@ -79,12 +79,13 @@ def city_revenue_mix(net: DataFrame, customers: DataFrame) -> DataFrame:
     """Net buyers, orders, revenue and order value by the master city of the buyer.
 
     A customer whose master rows disagree on the city counts under the largest
-    city name, so every buyer lands in exactly one city.
+    city name. Buyers without a master row, or without a city there, form the row
+    with a null city, so buyers and revenue add up to the net ledger.
     """
     cities = customers.groupBy("customer_id").agg(F.max("city").alias("city"))
     per_customer = (net.groupBy("customer_id")
                     .agg(F.count_distinct("order_id").alias("orders"), F.sum("line_amount").alias("revenue")))
-    per_city = (per_customer.join(cities, "customer_id")
+    per_city = (per_customer.join(cities, "customer_id", "left")
                 .groupBy("city")
                 .agg(F.count(F.lit(1)).alias("buyers"), F.sum("orders").cast("bigint").alias("orders"),
                      F.sum("revenue").cast("double").alias("revenue")))

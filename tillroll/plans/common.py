@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -52,8 +53,9 @@ class RunOutput:
 
 
 def report(name: str, df: DataFrame) -> dict:
-    """Compute a small one-row report (counts), log it and return it."""
+    """Compute a small one-row report (counts), show it on standard error, log it and return it."""
     row = df.first()
     values = row.asDict() if row is not None else {}
+    print(f"{name}: {values}", file=sys.stderr)
     log.info("%s: %s", name, values)
     return values

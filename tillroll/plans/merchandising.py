@@ -56,7 +56,7 @@ CITY_REVENUE_MIX_SQL = "WITH " + LEDGER_CTE + r""",
 c AS (SELECT customer_id, max(city) AS city FROM shop_customers GROUP BY 1),
 pc AS (SELECT customer_id, count(DISTINCT order_id) AS orders, sum(line_amount) AS revenue FROM net GROUP BY 1),
 pcity AS (SELECT city, count(*) AS buyers, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue
-          FROM pc JOIN c USING (customer_id) GROUP BY 1)
+          FROM pc LEFT JOIN c USING (customer_id) GROUP BY 1)
 SELECT city, buyers, orders, revenue, revenue / orders AS aov, revenue / sum(revenue) OVER () AS revenue_share
 FROM pcity
 """

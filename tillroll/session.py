@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a dominant customer even where that costs another shuffle after the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     # Streaming state (distinct pairs, log ids) can outgrow memory on large logs.
     "spark.sql.streaming.stateStore.providerClass":
