@@ -230,11 +230,11 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
              .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
     pairs = work.store(pairs, "pairs")
 
-    firsts = lines.groupBy("line_id").agg(F.min(F.struct("id", "line", "start", "length")).alias("first"))
+    firsts = work.store(lines.groupBy("line_id").agg(F.min(F.struct("id", "line", "start", "length")).alias("first")), "firsts")
     named = distinct.select("node", "line_id").join(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     named = work.store(named.join(firsts, "line_id"), "named")
-    texts = work.store(_texts(documents, named.select("node", "line_id", "first.*")), "texts")
+    texts = work.store(_texts(documents, work.store_side(named.select("node", "line_id", "first.*"), "wanted")), "texts")
     links = _close_pairs(
         pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"), edits)
@@ -243,9 +243,9 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     grouped = named.join(components(links, work), "node").join(counts, "node")
     heads = grouped.groupBy("root").agg(F.min("first").alias("head"))
-    grouped = grouped.join(heads, "root").select("line_id", "n_links", "head")
-    classes = work.store(firsts.join(grouped, "line_id", "left").select(
-        "line_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("head", "first").alias("head")), "classes")
+    grouped = work.store_side(grouped.join(heads, "root").select("line_id", "n_links", "head"), "grouped")
+    classes = firsts.join(grouped, "line_id", "left").select(
+        "line_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("head", "first").alias("head"))
     here = F.col("id").eqNullSafe(F.col("head.id")) & (F.col("line") == F.col("head.line"))
     return lines.join(classes, "line_id").select(
         F.col("id").alias(id_column), "line", "start", "length", "n_links", F.col("head.id").alias("first_id"),
