@@ -140,12 +140,12 @@ def test_command_line_lists_every_job():
     assert len(names) >= 105 and "revenue_briefing" in names and "daily_active_users_stream" in names
 
 
-@pytest.mark.parametrize("max_items", [2, 4, 64])
-def test_top_pairs_match_brute_force_with_large_baskets(spark, max_items):
+@pytest.mark.parametrize("best_sellers", [1, 4, 64])
+def test_top_pairs_match_brute_force_with_large_baskets(spark, best_sellers):
     from collections import Counter
     from itertools import combinations
     from tillroll.operators.products import top_pairs
-    rng = random.Random(max_items)
+    rng = random.Random(best_sellers)
     baskets = {o: set(rng.sample(range(30), rng.randint(1, 4))) for o in range(400)}
     baskets[1000] = set(range(30))          # one order holding every item
     baskets[1001] = set(range(0, 30, 2))
@@ -153,7 +153,7 @@ def test_top_pairs_match_brute_force_with_large_baskets(spark, max_items):
     held = spark.createDataFrame(rows, "order_id long, item long")
     counts = Counter(p for items in baskets.values() for p in combinations(sorted(items), 2))
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    got = [((r["a"], r["b"]), r["together"]) for r in top_pairs(held, "item", 5, max_items).collect()]
+    got = [((r["a"], r["b"]), r["together"]) for r in top_pairs(held, "item", 5, best_sellers).collect()]
     assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == expected
 
 

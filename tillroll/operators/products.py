@@ -191,51 +191,34 @@ def category_lift(net: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFr
                        "category_a", "category_b", "together", "support", "expected", "lift")
 
 
-MAX_BASKET_ITEMS = 64
-
-
-def top_pairs(held: DataFrame, item: str, top: int, max_items: int = MAX_BASKET_ITEMS) -> DataFrame:
+def top_pairs(held: DataFrame, item: str, top: int, best_sellers: int = 30) -> DataFrame:
     """The ``top`` item pairs (a < b) sharing the most orders, exactly, as (a, b, together).
 
-    ``held`` holds distinct (order_id, item) rows. Pairs are enumerated only
-    inside orders with at most ``max_items`` distinct items, so no order emits
-    more than max_items^2 / 2 rows. Larger orders are handled exactly by a
-    bound: with L the top-th largest count among small-order pairs (a lower
-    bound of the answer's threshold), a pair can only reach the answer if each
-    of its items has (large orders holding it) + (its best small-order count)
-    >= L; only such items are paired inside large orders. Every pair of the
-    answer is therefore counted in full, and no other pair can overtake it.
+    ``held`` holds distinct (order_id, item) rows. The pairs among the
+    ``best_sellers`` give a lower bound of what a pair needs to reach the
+    answer. A pair cannot share more orders than its rarer item has, so only
+    items in at least that many orders are paired. How many best sellers are
+    tried first changes the cost, never the result.
     """
-    spark = held.sparkSession
-    sizes = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("_d"))
-    sized = held.join(sizes, "order_id")
-    small = sized.where(F.col("_d") <= max_items).select("order_id", item)
-    large = sized.where(F.col("_d") > max_items).select("order_id", item)
-    small_pairs = _pairs(small, item).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_s"))
-    best = small_pairs.orderBy(F.col("_s").desc(), "a", "b").limit(top)
-    bound = best.agg(F.when(F.count(F.lit(1)) == top, F.min("_s")).otherwise(F.lit(1)).alias("_bound"))
-    bound = F.broadcast(spark.range(1).crossJoin(bound).select(F.greatest("_bound", F.lit(1)).alias("_bound")))
-    in_large = large.groupBy(item).agg(F.count(F.lit(1)).alias("_nb"))
-    best_small = (small_pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("i"), F.col("_s").alias("s")),
-        F.struct(F.col("b").alias("i"), F.col("_s").alias("s")))).alias("x"))
-        .groupBy(F.col("x.i").alias(item)).agg(F.max("x.s").alias("_smax")))
-    qualified = (in_large.join(best_small, item, "left").crossJoin(bound)
-                 .where(F.col("_nb") + F.coalesce(F.col("_smax"), F.lit(0)) >= F.col("_bound"))
-                 .select(item))
-    large_pairs = (_pairs(large.join(qualified, item, "left_semi"), item)
-                   .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_l")))
-    together = (small_pairs.join(large_pairs, ["a", "b"], "full")
-                .select("a", "b", (F.coalesce(F.col("_s"), F.lit(0)) + F.coalesce(F.col("_l"), F.lit(0)))
-                        .cast("bigint").alias("together")))
+    orders = held.groupBy(item).agg(F.count(F.lit(1)).alias("_orders"))
+    leaders = orders.orderBy(F.col("_orders").desc(), item).limit(best_sellers).select(item)
+    reached = _shared_orders(held.join(F.broadcast(leaders), item, "left_semi"), item)
+    bound = (reached.orderBy(F.col("together").desc()).limit(top)
+             .agg(F.when(F.count(F.lit(1)) == top, F.min("together")).otherwise(F.lit(1)).alias("_bound")))
+    frequent = orders.crossJoin(F.broadcast(bound)).where(F.col("_orders") >= F.col("_bound")).select(item)
+    together = _shared_orders(held.join(frequent, item, "left_semi"), item)
     return together.orderBy(F.col("together").desc(), "a", "b").limit(top)
 
 
-def product_bundles(net: DataFrame, catalogue: DataFrame, top: int = 3,
-                    max_items: int = MAX_BASKET_ITEMS) -> DataFrame:
+def _shared_orders(held: DataFrame, item: str) -> DataFrame:
+    """How many orders each pair of items shares."""
+    return _pairs(held, item).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+
+
+def product_bundles(net: DataFrame, catalogue: DataFrame, top: int = 3) -> DataFrame:
     """The product pairs that share the most net orders, with names."""
     held = net.select("order_id", "product_id").distinct()
-    best = top_pairs(held, "product_id", top, max_items)
+    best = top_pairs(held, "product_id", top)
     order = [F.col("together").desc(), F.col("a"), F.col("b")]
     names = catalogue.select("product_id", "product_name").dropDuplicates(["product_id"])
     na = names.select(F.col("product_id").alias("a"), F.col("product_name").alias("product_name_a"))
