@@ -1,16 +1,15 @@
 """Incremental log pipelines with Structured Streaming.
 
 Both pipelines read the web log as a stream of Parquet files in bounded
-batches (``maxFilesPerTrigger``), keep their running state in Spark's state
+batches, keep their running state in Spark's state
 store and republish a small result table after every batch. Progress and
 state live in a checkpoint folder, so a stopped pipeline restarted with the
 same folder resumes where it stopped without losing or double-counting events.
 
 No watermark is set: log rows arrive up to days late and every late event must
 still update its own date, so no state is ever evicted. The state therefore
-grows with the distinct (date, customer) pairs, or log ids, seen; on large
-logs run with the RocksDB state store provider, which keeps state on local
-disk rather than in executor memory.
+grows with the distinct (date, customer) pairs, or log ids, seen. It is kept in
+RocksDB, on local disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -23,6 +22,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.weblog import interest_points, top_interest
 from tillroll.sources.tables import WEB_LOGS, check_schema
 
+BYTES_PER_BATCH = 64 << 30
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass
 class StreamRun:
@@ -39,16 +41,19 @@ class StreamRun:
         return f"{self.folder.rstrip('/')}/published"
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The log as a file stream with the declared schema, a few files per batch.
+def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log as a file stream with the declared schema, about 64 GB or ``files_per_batch`` files per batch.
 
     ``source`` is a folder of Parquet files or a glob pattern (a glob also
     accepts a single Parquet file). Files that appear later are picked up by
-    the next batch.
+    the next batch. State that the stream keeps goes to RocksDB, so that it may
+    outgrow the executors' memory; this sets the session's state store provider.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     check_schema(spark.read.parquet(source).schema, WEB_LOGS, source)
     return (spark.readStream.schema(WEB_LOGS)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*size)
             .parquet(source))
 
 
@@ -60,7 +65,7 @@ def _publish(path: str):
     return write
 
 
-def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int = 1,
+def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = None,
                               until_caught_up: bool = True):
     """Start (or resume) the incremental daily-active-users pipeline.
 
@@ -81,7 +86,7 @@ def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun,
 
 
 def product_interest_stream(spark: SparkSession, source: str, products: DataFrame, run: StreamRun,
-                            top: int = 20, files_per_batch: int = 1, until_caught_up: bool = True, **score_args):
+                            top: int = 20, files_per_batch: int | None = None, until_caught_up: bool = True, **score_args):
     """Start (or resume) the incremental product interest pipeline.
 
     Per-product score sums are additive counters in the state store; events
