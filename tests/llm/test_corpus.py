@@ -184,6 +184,15 @@ def test_packing_round_trip(documents, texts, spark):
     assert packing.fullest({7: 2, 5: 3, 3: 1}, 13) == {5: 2, 3: 1}
 
 
+def test_tokens_of_very_long_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    text = "one" + " " * 1_500_000 + "two\n" + "\n" * 1_500_000
+    ids = packing.token_ids(ranks, text)
+    assert packing.encoding(ranks).decode(ids.tolist()) == text
+    assert packing.encoding(ranks).encode(" two")[0] in ids
+
+
 def test_search_finds_every_item_above_threshold():
     rng = random.Random(2)
     items = [(k, " ".join(rng.choices(SYLLABLES, k=rng.randint(4, 12)))) for k in range(150)]

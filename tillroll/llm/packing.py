@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,16 +31,36 @@ from tillroll.llm.storage import WorkTables
 # The vocabulary's split pattern and its special token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS,
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, special_tokens=SPECIAL_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(ranks: bytes, text: str) -> np.ndarray:
+    """The tokens of a text, even if it holds more white space in a row than the split pattern can match.
+
+    Such a run is one piece, but for its last character, which goes with a word that follows.
+    """
+    try:
+        return encoding(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        found, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+                end -= 1
+            found.append(encoding(ranks).encode_to_numpy(text[at:run.start()], allowed_special="all"))
+            found.append(encoding(ranks, r"(?s).+").encode_to_numpy(text[run.start():end]))
+            at = end
+        return np.concatenate([*found, encoding(ranks).encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def cut(length: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all full but perhaps the first."""
     first = length % size or min(length, size)
@@ -51,14 +72,14 @@ def _pieces(documents: DataFrame, ranks: bytes, size: int, end_id: int, with_ids
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(shared.value)
+        ranks = shared.value
         part, seen = TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             for first in range(0, len(batch), 512):
                 some = batch.slice(first, 512)
                 rows, ids_of = [], []
                 for k, text in enumerate(some.column(1).to_pylist()):
-                    ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(ranks, text or ""), end_id).astype("<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), size)):
                         own = ids[start:start + length]
                         rows.append((k, piece, start, length, zlib.crc32(own.tobytes()), part, seen[length]))
