@@ -129,6 +129,17 @@ def test_similar_lines(spark):
     assert cleaned[2] == "another one that is alone" and cleaned[3] == rows[2][1] and cleaned[4] is None
 
 
+def test_lines_are_cut_from_documents_that_mostly_repeat(spark):
+    rng = random.Random(12)
+    lines = [sentence(rng, 12) for _ in range(12)]
+    rows = [(1, lines[:4]), (2, lines[4:8]), (3, [lines[0], lines[5], lines[2], lines[8]]), (4, [lines[9]] * 5),
+            (5, [*lines[:4], "new."]), (6, ["new.", lines[10]]), (7, [lines[1], lines[6]])]
+    documents = spark.createDataFrame([(k, "\n".join(x)) for k, x in rows], "doc_id long, text string")
+    found = dict(corpus_pipeline.without_repeated_lines(spark, documents, "").collect())
+    # 3 repeats lines of two documents, 4 its own, 5 is a near copy of 1, and nothing of 7 is new.
+    assert found == {1: documents.first().text, 2: "\n".join(lines[4:8]), 3: lines[8], 4: lines[9], 6: "new.\n" + lines[10]}
+
+
 def test_quality_counts_match_plain_python(documents, texts, spark):
     odd = [(100, "a b c d e f a b c d e g a b c d e"), (101, "x y\nx y\n\n\n#*|<\tz"), (102, "w " * 30)]
     rows = documents.select("doc_id", "text", "lang").union(spark.createDataFrame(

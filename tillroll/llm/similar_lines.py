@@ -253,12 +253,12 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str = "doc_id",
-                          text_column: str = "text", copied_share: float = 0.5) -> DataFrame:
+                          text_column: str = "text", copied_share: float = 1.0) -> DataFrame:
     """Take the lines that are not kept out of the documents' texts.
 
-    ``lines`` is a result of ``similar_lines`` for these documents. A document
-    of which more than ``copied_share`` of the characters would go is a copy as
-    a whole; it stays as it is, for document-level deduplication to judge.
+    ``lines`` is a result of ``similar_lines`` for these documents. A lower
+    ``copied_share`` leaves documents as they are if more than that share of
+    their characters would go; by default every document is cut.
     All columns and rows remain; texts without repeated lines do not change.
     """
     gone = F.when(~F.col("kept"), F.col("length"))
