@@ -129,6 +129,16 @@ def test_similar_lines(spark):
     assert cleaned[2] == "another one that is alone" and cleaned[3] == rows[2][1] and cleaned[4] is None
 
 
+def test_short_lines_repeat_too(spark):
+    lines = ["Yes.", "No.", "", " ", "Yes.", "", " ", "No!", "nineteen characters", "nineteen characters.", "ninetoen charocters",
+             "chapter ten", "chapterten", "chaptr  ten"]
+    found = similar_lines.similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    rows = found.orderBy("line").collect()
+    assert [r.line for r in rows if not r.kept] == [4, 9, 12]
+    # Two edits are too many below 20 characters, and one is below 10.
+    assert [r.n_links for r in rows] == [0] * 8 + [1, 1, 0, 1, 1, 0]
+
+
 def test_lines_are_cut_from_documents_that_mostly_repeat(spark):
     rng = random.Random(12)
     lines = [sentence(rng, 12) for _ in range(12)]

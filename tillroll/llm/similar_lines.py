@@ -6,7 +6,8 @@ Every distinct line puts its segments into an index, keyed by line length,
 segment number and content, and looks up its own substrings that could be a
 segment of a line as long as itself or a little shorter. Pairs that meet are
 verified with a bit-parallel edit distance that keeps only the band of the
-matrix that can matter.
+matrix that can matter. Short lines may differ by fewer edits and have
+accordingly fewer and longer segments; the shortest must be equal.
 
 Equal lines are one line here, so their number does not matter to the join.
 """
@@ -27,6 +28,7 @@ from tillroll.llm.storage import WorkTables
 _CHUNK_CHARS = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_SPACES = np.array([x for x in range(0x3001) if chr(x).isspace()], np.uint32)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -51,6 +53,7 @@ class _Lines:
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, len(codes)))])
         self._back = _powers(_INVERSE, len(codes) + 1)
         kinds = np.where(codes == 10, np.uint32(0), np.uint32(1) << (values >> np.uint64(59)).astype(np.uint32))
+        self.blank = np.logical_and.reduceat(np.isin(codes, _SPACES), self.starts)
         self.letters = np.bitwise_xor.reduceat(kinds, self.starts).view(np.int32)
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -63,8 +66,11 @@ class _Lines:
         both = np.stack([mix(whole + self.lengths.astype(np.uint64)), mix(half ^ mix(whole ^ np.uint64(77)))], axis=1)
         return [row.tobytes() for row in both]
 
-    def keys(self, edits: int) -> np.ndarray:
-        """One row per line: its own segments, then the substrings to look up; 0 where there is none."""
+    def keys(self, edits: int, sizes: tuple[float, float] = (0, np.inf)) -> np.ndarray:
+        """One row per line: its own segments, then the substrings to look up; 0 where there is none.
+
+        Only lines with a length in ``sizes``, end excluded, have segments and are looked up.
+        """
         columns = []
         for shorter in [None, *range(edits + 1)]:
             size = self.lengths - (shorter or 0)
@@ -74,7 +80,7 @@ class _Lines:
                 length = short + (k >= edits + 1 - longer)
                 for move in [0] if shorter is None else _moves(edits, shorter, k):
                     at = place + move
-                    fits = (short > 0) & (at >= 0) & (at + length <= self.lengths)
+                    fits = (sizes[0] <= size) & (size < sizes[1]) & (short > 0) & (at >= 0) & (at + length <= self.lengths)
                     found = self.hashes(self.starts + np.where(fits, at, 0), np.where(fits, length, 0))
                     found = mix(mix(found + size.astype(np.uint64)) + np.uint64(k))
                     columns.append(np.where(fits, found, np.uint64(0)))
@@ -112,26 +118,38 @@ def _all_lines(documents: DataFrame) -> DataFrame:
             for rows, lines in _runs(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows[lines.owners])), pa.array(lines.numbers),
-                     pa.array(lines.offsets), pa.array(lines.lengths), pa.array(lines.ids(), pa.binary())],
-                    ["id", "line", "start", "length", "line_id"])
+                     pa.array(lines.offsets), pa.array(lines.lengths), pa.array(lines.blank),
+                     pa.array(lines.ids(), pa.binary())],
+                    ["id", "line", "start", "length", "blank", "line_id"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(task, f"id {kind}, line long, start long, length long, line_id binary")
+    return documents.mapInArrow(task, f"id {kind}, line long, start long, length long, blank boolean, line_id binary")
+
+
+def _present(keys: np.ndarray) -> pa.ListArray:
+    """The keys of every row that are not 0."""
+    ends = np.cumsum([0, *np.count_nonzero(keys, axis=1)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, keys[keys != 0])
 
 
 def _line_keys(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """Segments and look-ups of all lines that may differ from another line; see ``similar_lines``."""
+    least = [-(-k * shortest // edits) for k in range(1, edits + 1)]  # length from which k edits may be
+    steps = list(zip(range(1, edits + 1), zip(least, [*least[1:], np.inf]))) or [(0, (np.inf, np.inf))]
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, lines in _runs(batch.column(1)):
-                long = lines.lengths >= shortest
-                keys = lines.keys(edits)[long]
-                ends = (np.arange(len(keys) + 1) * keys.shape[1]).astype(np.int32)
-                ids = [x for x, fits in zip(lines.ids(), long.tolist()) if fits]
+                found = [(k, lines.keys(k, sizes)) for k, sizes in steps]
+                own = np.concatenate([keys[:, :k + 1] for k, keys in found], axis=1)
+                probes = np.concatenate([keys[:, k + 1:] for k, keys in found], axis=1)
+                some = probes.any(axis=1) & ~lines.blank
+                ids = [x for x, fits in zip(lines.ids(), some.tolist()) if fits]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.binary()), pa.array(lines.letters[long]),
-                     pa.ListArray.from_arrays(ends, keys.ravel())], ["line_id", "letters", "keys"])
+                    [pa.array(ids, pa.binary()), pa.array(lines.letters[some]), _present(own[some]), _present(probes[some])],
+                    ["line_id", "letters", "own", "probes"])
 
-    return documents.mapInArrow(task, "line_id binary, letters int, keys array<long>")
+    return documents.mapInArrow(task, "line_id binary, letters int, own array<long>, probes array<long>")
 
 
 def edit_distances(left: list[str], right: list[str], limit: int) -> np.ndarray:
@@ -177,12 +195,14 @@ def _band(left: list[str], right: list[str], sizes: np.ndarray, limit: int) -> n
     return np.minimum(score, limit + 1)
 
 
-def _close_pairs(pairs: DataFrame, limit: int) -> DataFrame:
+def _close_pairs(pairs: DataFrame, limit: int, shortest: int) -> DataFrame:
     def distance(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in columns:
             yield pa.array(edit_distances(left.to_pylist(), right.to_pylist(), limit), pa.int32())
 
-    return pairs.withColumn("distance", F.arrow_udf(distance, "int")("text_a", "text_b")).where(F.col("distance") <= limit)
+    length = F.least(F.length("text_a"), F.length("text_b"), F.lit(shortest))
+    return pairs.withColumn("distance", F.arrow_udf(distance, "int")("text_a", "text_b")).where(
+        F.col("distance") * shortest <= length * limit)
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -204,9 +224,11 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     Returns one row per line of every text: the id, ``line`` (from 0),
     ``start`` and ``length`` in characters, ``n_links`` (how many other distinct
     lines are that close), ``first_id`` and ``first_line`` (where the group
-    occurs first, by id and line) and ``kept`` (whether that is here). Lines of
-    fewer than ``shortest`` characters say too little to be called repeated and
-    are always kept.
+    occurs first, by id and line) and ``kept`` (whether that is here). If one of
+    two lines has fewer than ``shortest`` characters, its share of that length
+    is the share of ``edits`` they may differ by, rounded down: with the default
+    values one from 10 characters on, and none below. Blank lines separate
+    others and are always kept.
 
     A null text has no lines, an empty one has one empty line. Rows that repeat
     an id and text keep the same lines. Null ids sort first. Other columns are
@@ -216,13 +238,12 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = work.store(_all_lines(documents), "lines")
     distinct = (_line_keys(documents, edits, shortest).groupBy("line_id")
-                .agg(F.first("letters").alias("letters"), F.first("keys").alias("keys"))
+                .agg(*[F.first(name).alias(name) for name in ("letters", "own", "probes")])
                 .withColumn("node", F.monotonically_increasing_id()))
     distinct = work.store(distinct, "distinct")
 
-    own = distinct.select("node", "letters", F.explode(F.slice("keys", 1, edits + 1)).alias("key")).where("key != 0")
-    probes = distinct.select("node", "letters", F.explode(
-        F.slice("keys", F.lit(edits + 2), F.size("keys"))).alias("key")).where("key != 0")
+    own = distinct.select("node", "letters", F.explode("own").alias("key"))
+    probes = distinct.select("node", "letters", F.explode("probes").alias("key"))
     x, y = own.alias("x"), probes.alias("y")
     # An edit changes whether a letter's count is odd for two letters at most.
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node"))
@@ -237,7 +258,7 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = work.store(_texts(documents, work.store_side(named.select("node", "line_id", "first.*"), "wanted")), "texts")
     links = _close_pairs(
         pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"), edits)
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"), edits, shortest)
     links = work.store(links.select("a", "b"), "links")
 
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
@@ -249,7 +270,7 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     here = F.col("id").eqNullSafe(F.col("head.id")) & (F.col("line") == F.col("head.line"))
     return lines.join(classes, "line_id").select(
         F.col("id").alias(id_column), "line", "start", "length", "n_links", F.col("head.id").alias("first_id"),
-        F.col("head.line").alias("first_line"), (here | (F.col("length") < shortest)).alias("kept"))
+        F.col("head.line").alias("first_line"), (here | F.col("blank")).alias("kept"))
 
 
 def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str = "doc_id",
