@@ -169,6 +169,19 @@ def test_quality_counts_match_plain_python(documents, texts, spark):
     assert found.where("kept and base_failed").count() == 0
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    rng = random.Random(5)
+    rows = [(k, " ".join(w + (" the" if n % 3 else " of and") for n, w in enumerate(sentence(rng, 80).split())), "en")
+            for k in range(6)]
+    rows += [(k, " ".join("q" + w for w in sentence(rng, 150).split()), lang) for k, lang in ((6, "en"), (7, None))]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = {r.doc_id: (r.base_failed, r.kept, r.word_distance > 0.9) for r in found.collect()}
+    assert got[6] == got[7] == (False, False, True) and all(got[k][1] for k in range(6))
+    # A language that the word lists do not cover is not held to them.
+    other = spark.createDataFrame([(k, sentence(rng, 150), "xx") for k in range(4)], "doc_id long, text string, lang string")
+    assert quality_rules.judge_quality(other).where("kept").count() == 4
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(9)
     letters = {"aa": "abcde", "bb": "cdefgé", "cc": "жзик"}

@@ -114,12 +114,24 @@ COMMON_WORDS = {
 
 
 def _word_histogram(words: Column, common: list[str]) -> Column:
-    """Shares of the common words among themselves: each becomes one character of a string, which is then counted."""
+    """Shares of the common words among themselves: each becomes one character of a string, which is then counted.
+
+    A text without any common word falls into a class of its own, the last one.
+    """
     signs = [chr(0x30 + k) for k in range(len(common))]
     code = F.create_map(*[F.lit(x) for pair in zip(common, signs) for x in pair])
     coded = F.array_join(F.transform(F.filter(words, lambda w: w.isin(common)), lambda w: F.element_at(code, w)), "")
     return _let(coded, lambda s: _histogram(
-        [F.octet_length(s) - F.octet_length(F.replace(s, F.lit(sign), F.lit(""))) for sign in signs]))
+        [*[F.octet_length(s) - F.octet_length(F.replace(s, F.lit(sign), F.lit(""))) for sign in signs],
+         (F.octet_length(s) == 0).cast("int")]))
+
+
+def _word_reference(mean: list[float]) -> list[float]:
+    """A language's mean without the class of texts that have no common word, so that such a text shares nothing with it.
+
+    If most texts of the language are in that class, the word lists do not cover it, and its mean stays as it is.
+    """
+    return [*mean[:-1], 0.0] if mean[-1] < 0.5 else mean
 
 
 def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -132,7 +144,8 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``base_failed`` (fewer than 10 words, or more than a fifth of them in
     repeated windows), ``class_distance`` and ``word_distance`` (to the closest
     language; null where a text has fewer than ``least_characters`` in words or
-    ``least_words`` words) and ``kept``: neither failed nor beyond a limit.
+    ``least_words`` words; close to 1 where a long text has no common word) and
+    ``kept``: neither failed nor beyond a limit.
 
     References are means over all long enough texts that name a language; there
     is one per language. Without any, only the basic rules decide. A null text
@@ -148,16 +161,16 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.when(F.col("n_words") >= least_words, _word_histogram(F.col("_words"), common)).alias("common"))
     counted = work.store(counted, "counted")
 
-    def closest(histogram: str, size: int) -> Column:
+    def closest(histogram: str, size: int, reference: Callable[[list[float]], list[float]] = list) -> Column:
         means = (counted.where(F.col("_lang").isNotNull() & F.col(histogram).isNotNull()).groupBy("_lang")
                  .agg(F.array(*[F.avg(F.get(histogram, F.lit(k))) for k in range(size)]).alias("mean")).collect())
-        references = [_distance(F.col(histogram), F.array(*map(F.lit, row["mean"]))) for row in means]
+        references = [_distance(F.col(histogram), F.array(*map(F.lit, reference(row["mean"])))) for row in means]
         found = F.array_min(F.array(*references)) if references else F.lit(None).cast("double")
         return F.when(F.col(histogram).isNotNull(), found)
 
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     judged = counted.withColumns({"base_failed": failed, "class_distance": closest("classes", len(CLASSES) + 2),
-                                  "word_distance": closest("common", len(common))})
+                                  "word_distance": closest("common", len(common) + 1, _word_reference)})
     near = ((F.coalesce("class_distance", F.lit(0.0)) <= class_limit)
             & (F.coalesce("word_distance", F.lit(0.0)) <= word_limit))
     return judged.select(F.col("_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
