@@ -311,6 +311,29 @@ def test_empty_tables(spark):
         assert job(empty).count() == 0
 
 
+def test_stages_tell_documents_apart_without_ids(spark, scratch_dir):
+    rng = random.Random(15)
+    texts = ["\n".join(sentence(rng, 15) for _ in range(4)) for _ in range(5)]
+    leak = sentence(rng, 20) + " " + sentence(rng, 5)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    line = texts[0].split("\n")[0]
+    # Without an id: a copy of document 1, a text with one of its lines, a leak and unique texts. Id 2 stands on two texts.
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2] + "\n" + line), (2, texts[3]), (2, texts[0]),
+            (None, texts[4] + "\n" + leak)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(stage):
+        found = stage(spark, documents, scratch_dir)
+        assert found.columns == documents.columns
+        return sorted(r.text for r in found.collect())
+
+    assert left(corpus_pipeline.without_near_duplicates) == sorted([*texts[:2], rows[3][1], texts[3], rows[6][1]])
+    assert left(corpus_pipeline.without_benchmark_items) == sorted(text for _, text in rows[:-1])
+    cut = left(corpus_pipeline.without_repeated_lines)
+    lines = "\n".join(cut).split("\n")
+    assert len(lines) == len(set(lines)) and set(lines) == set("\n".join(text for _, text in rows).split("\n"))
+
+
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/odd"
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "language ID"

@@ -214,6 +214,8 @@ def keep_one_per_group(documents: DataFrame, groups: DataFrame, id_column: str =
     """The documents that ``near_duplicates`` keeps, with all their columns.
 
     Rows that repeat both id and text count once. Texts without words all stay.
+    Ids must tell different texts apart; where they may not, a struct of the id
+    and a hash of the text can be the id column here and there.
     """
     work = WorkTables(documents.sparkSession, "one-per-group")
     groups = work.store(groups, "groups")

@@ -281,6 +281,8 @@ def remove_repeated_lines(documents: DataFrame, lines: DataFrame, id_column: str
     ``copied_share`` leaves documents as they are if more than that share of
     their characters would go; by default every document is cut.
     All columns and rows remain; texts without repeated lines do not change.
+    Ids must tell different texts apart; where they may not, a struct of the id
+    and a hash of the text can be the id column here and there.
     """
     gone = F.when(~F.col("kept"), F.col("length"))
     work = WorkTables(documents.sparkSession, "repeated-lines")
