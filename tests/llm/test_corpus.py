@@ -334,6 +334,14 @@ def test_stages_tell_documents_apart_without_ids(spark, scratch_dir):
     assert len(lines) == len(set(lines)) and set(lines) == set("\n".join(text for _, text in rows).split("\n"))
 
 
+def test_short_texts_keep_their_language(spark):
+    rng = random.Random(16)
+    rows = [(k, sentence(rng, 200), "xx") for k in range(30)] + [(40, "Qy.", "xx"), (41, "12 | 13", "xx")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id for r in corpus_pipeline.recognised_language(spark, documents, "").collect()}
+    assert found == {*range(30), 40}
+
+
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/odd"
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "language ID"
