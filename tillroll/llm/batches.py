@@ -27,8 +27,6 @@ _BLOCK = _random.randint(1, 2**63, 4096, dtype=np.int64).astype(np.uint64) | np.
 _BLOCK[0] = 1  # so that a short word has the same hash in a short and in a long run of texts
 _FOLDED = np.arange(256)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
-_WORD_CODE = _CODE[_FOLDED].copy()
-_WORD_CODE[SPACE] = 0
 
 
 def in_small_batches(documents: DataFrame, rows: int = 500) -> DataFrame:
@@ -83,9 +81,13 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, code: np.ndarray) -> np.nd
     return mix(np.add.reduceat(values, at))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Find the words of every text: (hashes with A-Z folded, starts, ends, first word of each text and the total)."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray,
+          space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Find the words of every text: (hashes with A-Z folded, starts, ends, first word of each text and the total).
+
+    ``space`` marks the bytes that part words.
+    """
+    inside = ~space[data]
     before, after = np.empty_like(inside), np.empty_like(inside)
     if len(data):
         before[0], after[-1] = False, False
@@ -94,7 +96,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         before[edges], after[edges - 1] = False, False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    return _hash_spans(data, starts, _WORD_CODE), starts, ends, np.searchsorted(starts, offsets)
+    return _hash_spans(data, starts, np.where(space, np.uint64(0), _CODE[_FOLDED])), starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination,
+    hard_negatives,
     language_id,
     near_duplicates,
+    near_vectors,
     packing,
+    phrases,
     quality_ranking,
     quality_rules,
     repeated_passages,
@@ -105,3 +108,20 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's URL, by rule or by the character models."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of every language."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one row in a hundred; a seventh of the labels is off by one, as labels often are."""
+    key, label = F.col("vec_id"), F.col("label")
+    embeddings = _table(spark, data_dir, "embeddings").withColumn("label", F.when(key % 7 == 0, (label + 1) % 10).otherwise(label))
+    return hard_negatives.mine_hard_negatives(embeddings, key % 100 == 0)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its group of near-duplicates at a cosine of 0.95."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
