@@ -54,7 +54,7 @@ class _Lines:
         self._back = _powers(_INVERSE, len(codes) + 1)
         kinds = np.where(codes == 10, np.uint32(0), np.uint32(1) << (values >> np.uint64(59)).astype(np.uint32))
         self.blank = np.logical_and.reduceat(np.isin(codes, _SPACES), self.starts)
-        self.letters = np.bitwise_xor.reduceat(kinds, self.starts).view(np.int32)
+        self.letters = np.bitwise_xor.reduceat(kinds, self.starts).astype(np.int64)
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return (self._sums[starts + lengths] - self._sums[starts]) * self._back[starts]
@@ -149,7 +149,7 @@ def _line_keys(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
                     [pa.array(ids, pa.binary()), pa.array(lines.letters[some]), _present(own[some]), _present(probes[some])],
                     ["line_id", "letters", "own", "probes"])
 
-    return documents.mapInArrow(task, "line_id binary, letters int, own array<long>, probes array<long>")
+    return documents.mapInArrow(task, "line_id binary, letters long, own array<long>, probes array<long>")
 
 
 def edit_distances(left: list[str], right: list[str], limit: int) -> np.ndarray:
