@@ -6,11 +6,11 @@ windows are counted. Spark's ``rollup`` then sums them over successively shorter
 prefixes, which gives the count of every shorter phrase, of every word and of all
 words, because each occurrence of a phrase is the beginning of exactly one window.
 
-A phrase cannot occur more often than two neighbouring words in it. So a window
-ends early where it would cross a pair (or reach a word) that occurs too rarely.
-The rare ones are known from a first pass, whose result is a bit table of fixed
-size: it may take a rare pair for a frequent one, which costs time, never the
-other way round, and all reported counts are exact.
+A phrase cannot occur more often than two or three neighbouring words in it. So a
+window ends early where it would reach a word, pair or triple that occurs too
+rarely. The rare ones are known from a first pass, whose result is a bit table of
+fixed size: it may take a rare pair for a frequent one, which costs time, never
+the other way round, and all reported counts are exact.
 """
 
 from __future__ import annotations
@@ -50,9 +50,13 @@ class _Run:
         self.hashes = mix(hashes + seeds[self.owners])
         self.joined = np.append(piece[1:] == piece[:-1], False)[:len(piece)]  # with the next word
 
-    def pairs(self) -> np.ndarray:
-        """A key for every word and the next one, meaningful where ``joined``."""
-        return mix(self.hashes * np.uint64(3) + np.roll(self.hashes, -1))
+    def sequences(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every length up to ``longest``: a key for that many words from each word on, and whether they are one piece."""
+        keys, whole = self.hashes, np.ones(len(self.hashes), bool)
+        yield keys, whole
+        for k in range(1, longest):
+            keys, whole = mix(keys * np.uint64(3) + np.roll(self.hashes, -k)), whole & np.roll(self.joined, 1 - k)
+            yield keys, whole
 
     def texts(self, chosen: np.ndarray, there: np.ndarray) -> pa.Array:
         """The chosen words in lower case, null where they are not ``there``."""
@@ -100,11 +104,11 @@ def _cut(batches: list[pa.RecordBatch]) -> Iterator[tuple[_Run, pa.Array]]:
         first = last
 
 
-def _frequent(documents: DataFrame, least: int) -> np.ndarray:
-    """A bit for every possible key of a word or pair: whether one with that key may occur ``least`` times."""
+def _frequent(documents: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bit for every possible key of a word, pair or triple: whether one with that key may occur ``least`` times."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, _ in _runs(batches):
-            keys, counts = np.unique(np.concatenate([run.hashes, run.pairs()[run.joined]]), return_counts=True)
+            keys, counts = np.unique(np.concatenate([x[whole] for x, whole in run.sequences(min(3, longest))]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     place = F.shiftrightunsigned("key", 64 - _TABLE_BITS) + 1
@@ -120,7 +124,7 @@ def _frequent(documents: DataFrame, least: int) -> np.ndarray:
 def _windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, w1, w2, ..., n): how often each longest window occurs. A rare word has an empty one."""
     context = documents.sparkSession.sparkContext
-    table = context.broadcast(_frequent(documents, least))
+    table = context.broadcast(_frequent(documents, longest, least))
 
     def often(keys: np.ndarray) -> np.ndarray:
         place = (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
@@ -130,11 +134,11 @@ def _windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
         for run, langs in _runs(batches):
             if not len(run.hashes):
                 continue
-            known = often(run.hashes)
-            linked = run.joined & often(run.pairs()) & known & np.roll(known, -1)
-            sizes, open_, key = known.astype(np.int64), known, np.where(known, run.hashes, np.uint64(0))
+            frequent = [whole & often(keys) for keys, whole in run.sequences(min(3, longest))]
+            open_ = frequent[0]
+            sizes, key = open_.astype(np.int64), np.where(open_, run.hashes, np.uint64(0))
             for k in range(1, longest):
-                open_ = open_ & np.roll(linked, 1 - k)
+                open_ = open_ & np.roll(frequent[min(k, 2)], min(0, 2 - k))
                 sizes += open_
                 key = np.where(open_, mix(key * np.uint64(7) + np.roll(run.hashes, -k)), key)
             languages = langs.dictionary_encode()
