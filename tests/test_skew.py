@@ -15,7 +15,7 @@ import pytest
 
 from builders import event, line, order, write_shop
 from tests_compare import compare
-from tillroll.plans import appends, cohorts, comparisons, customers, ledger, ltv, portfolio, weblog
+from tillroll.plans import appends, cohorts, comparisons, customers, intake, journeys, ledger, ltv, portfolio, profiles, weblog
 
 HOT_CUSTOMER, HOT_PRODUCT, HOT_SESSION = 777001, 100007, 42
 
@@ -60,6 +60,8 @@ def skewed(spark, tmp_path_factory):
     (cohorts, "second_purchase_facts"), (ltv, "repurchase_gaps"), (ltv, "churn_calendar"),
     (ltv, "ltv_concentration"), (weblog, "session_funnel"), (weblog, "product_interest"),
     (portfolio, "product_bundles"), (comparisons, "return_study_groups"), (appends, "monthly_slice_heads"),
+    (journeys, "order_journeys"), (journeys, "session_duration_profile"), (journeys, "cart_reminders"),
+    (intake, "raw_intake_job"), (profiles, "customer_profile_job"), (profiles, "segment_migration_job"),
 ])
 def test_skewed_keys_keep_results_exact(spark, skewed, module, job):
     sql = getattr(module, job.upper() + "_SQL")

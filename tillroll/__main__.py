@@ -17,7 +17,8 @@ import inspect
 import sys
 
 PLAN_MODULES = ["ledger", "portfolio", "customers", "cohorts", "weblog", "ltv", "discounts", "timeseries",
-                "comparisons", "kpis", "summaries", "streams", "appends", "merchandising"]
+                "comparisons", "kpis", "summaries", "streams", "appends", "merchandising", "intake", "journeys",
+                "profiles", "propensity"]
 
 
 def jobs() -> dict:

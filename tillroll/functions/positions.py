@@ -109,3 +109,23 @@ def small_percentiles(df: DataFrame, value: str, quantiles: dict[str, float]) ->
     """
     return df.agg(*[F.percentile(F.col(value).cast("double"), q).alias(name)
                     for name, q in quantiles.items()])
+
+
+def exact_quantiles_by(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Like ``exact_quantiles``, one row for every ``group`` (null included) that has a value.
+
+    All groups share one global order, so a large group is spread over many tasks.
+    """
+    vals = (df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+            .withColumn("_id", F.monotonically_increasing_id()))
+    positioned = with_position(vals, [F.col("_g"), F.col("_v"), F.col("_id")], "_pos")
+    bounds = positioned.groupBy(F.col("_g").alias("_group")).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    placed = positioned.join(bounds, F.col("_g").eqNullSafe(F.col("_group"))).withColumn("_pos", F.col("_pos") - F.col("_first"))
+    wanted, picks = F.lit(False), []
+    for name, q in quantiles.items():
+        at = (F.col("_n") - 1) * F.lit(float(q))
+        low, high = F.floor(at), F.ceil(at)
+        wanted = wanted | (F.col("_pos") == low) | (F.col("_pos") == high)
+        v_low, v_high = (F.max(F.when(F.col("_pos") == x, F.col("_v"))) for x in (low, high))
+        picks.append((v_low + F.max(at - low) * (v_high - v_low)).alias(name))
+    return placed.where(wanted).groupBy(F.col("_g").alias(group)).agg(*picks)

@@ -61,20 +61,22 @@ def null_margin_lines(margins: DataFrame) -> DataFrame:
     return margins.agg(F.count_if(F.col("margin").isNull()).alias("null_margin_lines"))
 
 
+def price_class(raw: Column) -> Column:
+    """How usable a catalogue price text is: ok, missing, bad_format, zero or negative."""
+    price = parse_price(raw)
+    return (F.when(raw.isNull(), "missing").when(price.isNull(), "bad_format").when(price == 0, "zero")
+            .when(price < 0, "negative").otherwise("ok"))
+
+
 def price_diagnosis(products: DataFrame, ledger: DataFrame) -> DataFrame:
     """Price class of each catalogue product and its median real selling price."""
     cleaned = (products.dropDuplicates()
-               .select("product_id", "product_name", "cost", F.col("price").alias("raw_price"),
+               .select("product_id", "product_name", "cost", price_class(F.col("price")).alias("price_class"),
                        parse_price(F.col("price")).alias("price")))
-    klass = (F.when(F.col("raw_price").isNull(), "missing")
-             .when(F.col("price").isNull(), "bad_format")
-             .when(F.col("price") == 0, "zero")
-             .when(F.col("price") < 0, "negative")
-             .otherwise("ok"))
     medians = (ledger.groupBy("product_id")
                .agg(F.median(F.col("unit_price").cast("double")).alias("median_unit_price")))
     return (cleaned.join(medians, "product_id", "left")
-            .select("product_id", "product_name", "cost", "price", klass.alias("price_class"),
+            .select("product_id", "product_name", "cost", "price", "price_class",
                     "median_unit_price",
                     F.coalesce(F.col("median_unit_price") < F.col("cost").cast("double"), F.lit(False))
                     .alias("below_cost")))

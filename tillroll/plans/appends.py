@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import month_list, parse_order_time
 from tillroll.operators import appends as A
+from tillroll.plans.common import RunOutput
 from tillroll.plans.ledger import LEDGER_CTE
 from tillroll.sources import ShopData
 
@@ -45,8 +46,39 @@ def monthly_slice_audit(spark: SparkSession, data_dir: str, first: str = FIRST_M
     return A.labeled_audit(labeled, "source", _months(first, last))
 
 
+def customer_activity_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Order headers and web events in one table, to follow customers across shop and site.
+
+    Every distinct row of both is in it, with null in the columns that only the
+    other has. A second table, ``common_activity``, has only the columns both
+    have. Returns the stored full table.
+    """
+    shop = ShopData(spark, data_dir)
+    orders = shop.orders.dropDuplicates().select(
+        "customer_id", parse_order_time(F.col("order_datetime")).alias("activity_time"), "order_id", "channel", "status")
+    events = shop.web_logs.dropDuplicates().select(
+        "customer_id", F.col("event_time").alias("activity_time"), "log_id", "event_type", "product_id", "session_id")
+    parts, out = [("order", orders), ("web", events)], RunOutput(spark, "customer_activity", output_dir)
+    full = A.append_tables(parts)
+    stored = out.write(full.select("source", *[c for c in full.columns if c != "source"]), "customer_activity")
+    shared = A.append_tables(parts, columns="common").columns
+    out.write(stored.select(*[c for c in stored.columns if c in shared]), "common_activity")
+    return stored
+
+
 # Reference SQL (DuckDB dialect).
 
+CUSTOMER_ACTIVITY_LOG_SQL = r"""
+SELECT 'order' AS source, customer_id,
+       CASE WHEN regexp_full_match(order_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+            THEN try_cast(order_datetime AS TIMESTAMP) END AS activity_time,
+       order_id, channel, status, NULL AS log_id, NULL AS event_type, NULL AS product_id, NULL AS session_id
+FROM (SELECT DISTINCT * FROM shop_orders)
+UNION ALL
+SELECT 'web', customer_id, event_time, NULL, NULL, NULL, log_id, event_type, product_id, session_id
+FROM (SELECT DISTINCT * FROM web_logs)
+"""
+
 MONTHLY_SLICE_HEADS_SQL = "WITH " + LEDGER_CTE + r""",
 s AS (SELECT strftime(order_datetime, '%Y-%m') AS source, order_item_id, order_id, customer_id, order_datetime,
              channel, line_amount FROM net

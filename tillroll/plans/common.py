@@ -24,17 +24,17 @@ class RunOutput:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as Parquet table ``name`` and return the stored table.
 
         Reading the stored table back cuts the lineage: later steps start from
         the files instead of recomputing the plan.
         """
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        df.write.mode("overwrite").parquet(self.path(name), partitionBy=partition_by)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_many(self, tables: dict[str, DataFrame | Callable[[], DataFrame]],
-                   parallel: int = 4) -> dict[str, DataFrame]:
+                   parallel: int = 4, partition_by: str | None = None) -> dict[str, DataFrame]:
         """Write independent tables concurrently and return the stored tables.
 
         Each write is its own Spark job; submitting them from several threads
@@ -45,7 +45,7 @@ class RunOutput:
         failure is raised.
         """
         def build_and_write(name: str, table) -> DataFrame:
-            return self.write(table() if callable(table) else table, name)
+            return self.write(table() if callable(table) else table, name, partition_by)
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
             futures = {name: pool.submit(build_and_write, name, table) for name, table in tables.items()}
