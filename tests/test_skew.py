@@ -15,7 +15,7 @@ import pytest
 
 from builders import event, line, order, write_shop
 from tests_compare import compare
-from tillroll.plans import appends, cohorts, comparisons, customers, intake, journeys, ledger, ltv, portfolio, profiles, weblog
+from tillroll.plans import appends, cohorts, comparisons, customers, intake, journeys, ledger, ltv, portfolio, profiles, summaries, weblog
 
 HOT_CUSTOMER, HOT_PRODUCT, HOT_SESSION = 777001, 100007, 42
 
@@ -67,3 +67,29 @@ def test_skewed_keys_keep_results_exact(spark, skewed, module, job):
     sql = getattr(module, job.upper() + "_SQL")
     problems = compare(getattr(module, job)(spark, skewed), skewed, sql)
     assert not problems, "\n".join(problems)
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Let joins of small tables be planned like those of large ones."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("module, job", [
+    (cohorts, "cohort_quality_fixed"), (cohorts, "cohort_quality_unbounded"), (cohorts, "cohort_channel_strata"),
+    (ltv, "acquisition_cost_cap"), (comparisons, "return_repurchase_effect"), (comparisons, "first_discount_effect"),
+    (summaries, "enriched_lines"),
+])
+def test_customer_with_a_third_of_the_rows_is_split(spark, skewed, small_partitions, module, job):
+    result = getattr(module, job)(spark, skewed)
+    result.collect()
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

@@ -2,16 +2,16 @@
 
 A customer's first purchase is found with an aggregate (``min`` / ``min_by``),
 which Spark combines map-side, rather than a window partitioned by customer,
-so one very active account never lands whole in one task. Joining facts back
-to the per-customer first purchase is an equi-join on customer_id; adaptive
-execution splits a skewed customer partition when one account dominates.
+so one very active account never lands whole in one task. Orders are joined back
+to it as a stored table, which lets Spark split an account that dominates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.facts import stored_facts
 from tillroll.functions.time import (
     elapsed_days, month_list, month_start, months_between_starts, ts_literal,
 )
@@ -65,6 +65,7 @@ def first_and_second_orders(net: DataFrame) -> DataFrame:
              .select("customer_id", F.col("f.order_id").alias("first_order_id"),
                      F.col("f.order_datetime").alias("first_order_time"),
                      F.col("f.channel").alias("first_channel")))
+    first = stored_facts(first, "first_orders")
     later = (orders.join(first, "customer_id")
              .where(F.struct("order_datetime", "order_id")
                     > F.struct(F.col("first_order_time"), F.col("first_order_id")))
@@ -124,21 +125,24 @@ def second_purchase_rates(facts: DataFrame) -> DataFrame:
                                F.lit(False)).alias("is_worst_channel")))
 
 
-def _cohort_of(first_time) -> F.Column:
+def _cohort_of(first_time: Column, cohorts: dict[str, tuple[str, str]]) -> Column:
     expr = None
-    for name, (start, end) in COHORTS.items():
+    for name, (start, end) in cohorts.items():
         cond = (first_time >= ts_literal(start)) & (first_time < ts_literal(end))
         expr = F.when(cond, name) if expr is None else expr.when(cond, name)
     return expr
 
 
-def cohort_orders(net: DataFrame) -> DataFrame:
-    """Net orders of customers in the comparison cohorts, with days since first purchase."""
+def cohort_orders(net: DataFrame, cohorts: dict[str, tuple[str, str]] = COHORTS) -> DataFrame:
+    """Net orders of customers in the comparison cohorts, with days since first purchase.
+
+    ``cohorts`` has the range of first purchase times of cohorts A and B.
+    """
     orders = (net.groupBy("customer_id", "order_id", "order_datetime", "channel")
               .agg(F.sum("line_amount").alias("order_amount")))
     first = (orders.groupBy("customer_id").agg(F.min("order_datetime").alias("first_time"))
-             .withColumn("cohort", _cohort_of(F.col("first_time"))).where(F.col("cohort").isNotNull()))
-    return (orders.join(first, "customer_id")
+             .withColumn("cohort", _cohort_of(F.col("first_time"), cohorts)).where(F.col("cohort").isNotNull()))
+    return (orders.join(stored_facts(first, "cohorts"), "customer_id")
             .withColumn("days", elapsed_days(F.col("first_time"), F.col("order_datetime"))))
 
 
@@ -157,9 +161,10 @@ def _relative(per_cohort: DataFrame, measure: str) -> DataFrame:
         .when(F.col("relative_change") > 0, "improved").otherwise("worse"))
 
 
-def cohort_quality_fixed(net: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def cohort_quality_fixed(net: DataFrame, days: int = WINDOW_DAYS,
+                         cohorts: dict[str, tuple[str, str]] = COHORTS) -> DataFrame:
     """Cohorts A and B compared over the same first ``days`` days after first purchase."""
-    window = cohort_orders(net).where(_in_window(days))
+    window = cohort_orders(net, cohorts).where(_in_window(days))
     per_customer = (window.groupBy("cohort", "customer_id")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("rev")))
     customers = per_customer.groupBy("cohort").agg(
@@ -174,18 +179,19 @@ def cohort_quality_fixed(net: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
                     "relative_change", "verdict"))
 
 
-def cohort_quality_unbounded(net: DataFrame) -> DataFrame:
+def cohort_quality_unbounded(net: DataFrame, cohorts: dict[str, tuple[str, str]] = COHORTS) -> DataFrame:
     """The same cohorts over all observed time."""
-    per_customer = (cohort_orders(net).groupBy("cohort", "customer_id")
+    per_customer = (cohort_orders(net, cohorts).groupBy("cohort", "customer_id")
                     .agg(F.sum("order_amount").alias("rev")))
     return (per_customer.groupBy("cohort")
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("rev").cast("double").alias("revenue"))
             .withColumn("revenue_per_customer", F.col("revenue") / F.col("customers")))
 
 
-def cohort_channel_strata(net: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def cohort_channel_strata(net: DataFrame, days: int = WINDOW_DAYS,
+                          cohorts: dict[str, tuple[str, str]] = COHORTS) -> DataFrame:
     """Mean window order amount per order channel and cohort."""
-    return (cohort_orders(net).where(_in_window(days))
+    return (cohort_orders(net, cohorts).where(_in_window(days))
             .groupBy("channel", "cohort")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.avg(F.col("order_amount").cast("double")).alias("mean_order_amount")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.facts import stored_facts
 from tillroll.functions.positions import rank_bucket, with_position
 from tillroll.functions.time import elapsed_days, ts_literal
 
@@ -57,23 +58,26 @@ def channel_compare(net_orders: DataFrame) -> DataFrame:
 
 
 def banded_orders(net_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """App and web orders with the buyer's age band (null when unknown)."""
+    """App and web orders and their amount per customer, with the age band (null when unknown)."""
     ages = customer_ages(customers)
-    return (app_web_orders(net_orders).join(ages, "customer_id", "left")
+    bought = app_web_orders(net_orders).groupBy("channel", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("amount"))
+    return (bought.join(ages, "customer_id", "left")
             .withColumn("age_band", band_of(F.col("age"), CHANNEL_AGE_BANDS)))
 
 
 def unbanded_orders(net_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Number of app and web orders dropped for lack of an age band."""
     return banded_orders(net_orders, customers).agg(
-        F.count_if(F.col("age_band").isNull()).alias("orders_without_band"))
+        F.coalesce(F.sum(F.when(F.col("age_band").isNull(), F.col("orders"))), F.lit(0)).alias("orders_without_band"))
 
 
 def channel_age_strata(net_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per channel and age band: orders, share of the channel's banded orders, AOV."""
     cells = (banded_orders(net_orders, customers).where(F.col("age_band").isNotNull())
              .groupBy("channel", "age_band")
-             .agg(F.count(F.lit(1)).alias("orders"), F.avg(F.col("order_amount").cast("double")).alias("aov")))
+             .agg(F.sum("orders").alias("orders"), F.sum("amount").cast("double").alias("_amount"))
+             .withColumn("aov", F.col("_amount") / F.col("orders")))
     totals = cells.groupBy("channel").agg(F.sum("orders").alias("_t"))
     return (cells.join(totals, "channel")
             .select("channel", "age_band", "orders", (F.col("orders") / F.col("_t")).alias("share"), "aov"))
@@ -110,12 +114,13 @@ def return_study_groups(orders: DataFrame, start: str = STUDY_START, end: str =
     exposed = (window.where(F.col("status") == "returned").groupBy("customer_id")
                .agg(F.min("order_datetime").alias("index_time"))
                .withColumn("study_group", F.lit("exposed")))
+    exposed = stored_facts(exposed, "exposed")
     control = (window.where(F.col("status") == "delivered")
                .join(exposed.select("customer_id"), "customer_id", "left_anti")
                .groupBy("customer_id")
                .agg(F.min_by("order_datetime", seeded_hash(seed, F.col("order_id"))).alias("index_time"))
                .withColumn("study_group", F.lit("control")))
-    groups = exposed.unionByName(control)
+    groups = stored_facts(exposed.unionByName(control), "study_groups")
     prior = (orders.select("customer_id", "order_datetime").join(groups.select("customer_id", "index_time"), "customer_id")
              .groupBy("customer_id")
              .agg(F.count_if(F.col("order_datetime") < F.col("index_time")).alias("prior_orders")))
@@ -130,6 +135,7 @@ def return_study_groups(orders: DataFrame, start: str = STUDY_START, end: str =
 
 def return_repurchase_effect(groups: DataFrame, orders: DataFrame, days: int = REPURCHASE_DAYS) -> DataFrame:
     """Repurchase within 1..days whole days after the index, by stratum and group."""
+    groups = stored_facts(groups, "study_groups")
     gap = elapsed_days(F.col("index_time"), F.col("order_datetime"))
     hits = (orders.select("customer_id", "order_datetime").join(groups.select("customer_id", "index_time"), "customer_id")
             .where((gap >= 1) & (gap <= days)).select("customer_id").distinct()
@@ -163,7 +169,7 @@ def first_discount_effect(ledger: DataFrame, start: str = FIRST_ORDER_START, end
     zero = F.when(positive_units, F.col("dq") == 0).otherwise(F.col("plain") == 0)
     low = F.when(positive_units, F.col("dq") <= tenth * F.col("q")).otherwise(F.col("plain") <= tenth)
     band = F.when(zero, "none").when(low, "low").otherwise("high")
-    first = first.withColumn("band", band)
+    first = stored_facts(first.withColumn("band", band), "first_orders")
     later = (per_order.join(first.select("customer_id", "first_id", "first_time"), "customer_id")
              .where(F.struct("order_datetime", "order_id") > F.struct("first_time", "first_id"))
              .withColumn("_gap", elapsed_days(F.col("first_time"), F.col("order_datetime")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.facts import stored_facts
 from tillroll.functions.positions import with_position
 
 AGE_YEAR = 2024
@@ -95,7 +96,7 @@ def age_extremes(customers: DataFrame, count: int = EXTREME_COUNT) -> DataFrame:
 
 def enriched_lines(ledger: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
     """Ledger lines of master customers with category, gender and age."""
-    profile = master_profile(customers)
+    profile = stored_facts(master_profile(customers), "profiles")
     return (ledger.join(profile, "customer_id", "inner")
             .join(catalogue.select("product_id", "category"), "product_id", "left")
             .select("order_item_id", "order_id", "customer_id", "order_datetime", "channel", "status",
@@ -105,8 +106,9 @@ def enriched_lines(ledger: DataFrame, catalogue: DataFrame, customers: DataFrame
 def enrichment_counts(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     """Ledger lines before attaching the master and lines kept after, in one pass."""
     ids = customers.select("customer_id").distinct().withColumn("_in_master", F.lit(True))
-    return (ledger.select("customer_id").join(ids, "customer_id", "left")
-            .agg(F.count(F.lit(1)).alias("lines_before"), F.count_if("_in_master").alias("lines_after")))
+    return (ledger.groupBy("customer_id").count().join(ids, "customer_id", "left")
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("lines_before"),
+                 F.coalesce(F.sum(F.when(F.col("_in_master"), F.col("count"))), F.lit(0)).alias("lines_after")))
 
 
 def category_age_mix(enriched: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.facts import stored_facts
 from tillroll.functions.positions import exact_quantiles, small_percentiles, with_position
 from tillroll.functions.sequence import with_previous_time
 from tillroll.functions.time import (
@@ -88,6 +89,7 @@ def acquisition_cost_cap(net_margin: DataFrame, days: int = ACQUISITION_DAYS,
     first = net_margin.groupBy("customer_id").agg(F.min("order_datetime").alias("first_time"))
     eligible = (first.withColumn("eligible", (F.col("first_time") + F.expr(f"INTERVAL {days} DAYS"))
                                  <= ts_literal(cutoff)))
+    eligible = stored_facts(eligible, "new_customers")
     window = (net_margin.join(eligible.where("eligible"), "customer_id")
               .where(elapsed_days(F.col("first_time"), F.col("order_datetime")) <= days)
               .groupBy("customer_id").agg(F.coalesce(F.sum("margin"), F.lit(0)).alias("m90")))
@@ -209,8 +211,10 @@ def churn_scorecard(net: DataFrame, web_logs: DataFrame, reference_time: str = R
 
 
 def risk_value_counts(scorecard: DataFrame) -> DataFrame:
-    """Customers per combination of high_risk and high_value."""
-    return scorecard.groupBy("high_risk", "high_value").agg(F.count(F.lit(1)).alias("customers"))
+    """One row with the customers of every combination of high_risk and high_value."""
+    return scorecard.agg(*[F.count_if((F.col("high_risk") == risk) & (F.col("high_value") == value)).alias(name) for name, risk, value in (
+        ("high_risk_high_value", True, True), ("high_risk_low_value", True, False),
+        ("low_risk_high_value", False, True), ("low_risk_low_value", False, False))])
 
 
 def churn_priority(scorecard: DataFrame) -> DataFrame:

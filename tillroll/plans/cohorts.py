@@ -18,8 +18,9 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-purchase facts of new customers; logs how many late starters were left out."""
     shop = ShopData(spark, data_dir)
-    report("customers excluded for a first order on or after the cutoff", K.late_starters(shop.net))
-    return K.second_purchase_facts(shop.net, shop.clean_products)
+    net = RunOutput(spark, "second_purchase").write(shop.net, "net_ledger")
+    report("customers excluded for a first order on or after the cutoff", K.late_starters(net))
+    return K.second_purchase_facts(net, shop.clean_products)
 
 
 def second_purchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +28,20 @@ def second_purchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.second_purchase_rates(K.second_purchase_facts(shop.net, shop.clean_products))
 
 
-def cohort_quality_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.cohort_quality_fixed(ShopData(spark, data_dir).net)
+def cohort_quality_fixed(spark: SparkSession, data_dir: str,
+                         cohorts: dict[str, tuple[str, str]] = K.COHORTS) -> DataFrame:
+    """Compare cohorts A and B, given by the range of their first purchase times, over equal time."""
+    return K.cohort_quality_fixed(ShopData(spark, data_dir).net, cohorts=cohorts)
 
 
-def cohort_quality_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.cohort_quality_unbounded(ShopData(spark, data_dir).net)
+def cohort_quality_unbounded(spark: SparkSession, data_dir: str,
+                             cohorts: dict[str, tuple[str, str]] = K.COHORTS) -> DataFrame:
+    return K.cohort_quality_unbounded(ShopData(spark, data_dir).net, cohorts)
 
 
-def cohort_channel_strata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.cohort_channel_strata(ShopData(spark, data_dir).net)
+def cohort_channel_strata(spark: SparkSession, data_dir: str,
+                          cohorts: dict[str, tuple[str, str]] = K.COHORTS) -> DataFrame:
+    return K.cohort_channel_strata(ShopData(spark, data_dir).net, cohorts=cohorts)
 
 
 def cohort_retention_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

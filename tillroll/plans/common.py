@@ -33,6 +33,12 @@ class RunOutput:
         df.write.mode("overwrite").parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """``write``, and tell on standard error where the table is."""
+        stored = self.write(df, name)
+        print(f"{name}: stored in {self.path(name)}", file=sys.stderr)
+        return stored
+
     def write_many(self, tables: dict[str, DataFrame | Callable[[], DataFrame]],
                    parallel: int = 4, partition_by: str | None = None) -> dict[str, DataFrame]:
         """Write independent tables concurrently and return the stored tables.

@@ -15,8 +15,13 @@ def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rfm_values(shop.net, shop.customers)
 
 
+def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM values as a stored table, as scoring reads them several times."""
+    return RunOutput(spark, "rfm").write(rfm_values(spark, data_dir), "rfm_values")
+
+
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rfm_segments(rfm_values(spark, data_dir))
+    return C.rfm_segments(_stored_values(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.membership_tiers(rfm_values(spark, data_dir))
+    return C.membership_tiers(_stored_values(spark, data_dir))
 
 
 def membership_budget(spark: SparkSession, data_dir: str) -> DataFrame:

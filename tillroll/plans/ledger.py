@@ -10,10 +10,9 @@ from tillroll.sources import ShopData
 from tillroll.sources.tables import table_path, typed_logs as load_typed_logs
 
 
-def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the priced line ledger from the raw tables and store it as a table."""
-    shop = ShopData(spark, data_dir)
-    return RunOutput(spark, "ledger").write(shop.ledger, "ledger_lines")
+def ledger_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the priced line ledger from the raw tables and store it as table ``ledger_lines`` in ``output_dir``."""
+    return RunOutput(spark, "ledger", output_dir).publish(ShopData(spark, data_dir).ledger, "ledger_lines")
 
 
 def net_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

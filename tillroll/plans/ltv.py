@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ltv as V
-from tillroll.plans.common import RunOutput, log
+from tillroll.plans.common import RunOutput, report
 from tillroll.plans.ledger import LEDGER_CTE
 from tillroll.plans.portfolio import CATALOGUE_CTE
 from tillroll.sources import ShopData
@@ -16,7 +16,7 @@ def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.ltv_distribution(customer_ltv(spark, data_dir))
+    return V.ltv_distribution(RunOutput(spark, "ltv").write(customer_ltv(spark, data_dir), "customer_ltv"))
 
 
 def ltv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,9 @@ def churn_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-risk, high-value customers; logs the risk x value customer counts."""
-    card = churn_scorecard(spark, data_dir)
-    counts = {(r["high_risk"], r["high_value"]): r["customers"] for r in V.risk_value_counts(card).collect()}
-    log.info("customers by (high_risk, high_value): %s", counts)
+    """High-risk, high-value customers; reports the customers of each risk and value combination."""
+    card = RunOutput(spark, "churn").write(churn_scorecard(spark, data_dir), "churn_scorecard")
+    report("customers by risk and value", V.risk_value_counts(card))
     return V.churn_priority(card)
 
 

@@ -10,10 +10,9 @@ from tillroll.plans.ledger import LEDGER_CTE
 from tillroll.sources import ShopData
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the catalogue and store it as a table."""
-    shop = ShopData(spark, data_dir)
-    return RunOutput(spark, "catalogue").write(shop.clean_products, "clean_products")
+def clean_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the catalogue and store it as table ``clean_products`` in ``output_dir``."""
+    return RunOutput(spark, "catalogue", output_dir).publish(ShopData(spark, data_dir).clean_products, "clean_products")
 
 
 def ledger_margin(spark: SparkSession, data_dir: str) -> DataFrame:

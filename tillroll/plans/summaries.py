@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import demographics as G
 from tillroll.operators import summaries as S
-from tillroll.plans.common import log
+from tillroll.plans.common import report
 from tillroll.plans.ledger import LEDGER_CTE
 from tillroll.plans.portfolio import CATALOGUE_CTE
 from tillroll.sources import ShopData
@@ -38,11 +38,10 @@ def age_gender_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger lines of master customers with category, gender and age; logs the
-    row counts before and after attaching the master."""
+    """Ledger lines of master customers with category, gender and age; reports
+    the row counts before and after attaching the master."""
     shop = ShopData(spark, data_dir)
-    counts = G.enrichment_counts(shop.ledger, shop.customers).first()
-    log.info("ledger lines before attaching the master: %s, after: %s", counts["lines_before"], counts["lines_after"])
+    report("ledger lines before and after attaching the master", G.enrichment_counts(shop.ledger, shop.customers))
     return G.enriched_lines(shop.ledger, shop.clean_products, shop.customers)
 
 

@@ -44,7 +44,7 @@ def log_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_users(spark: SparkSession, data_dir: str, verify: bool = True) -> DataFrame:
     """Daily active users over the whole log, checked against a second count."""
     logs = ShopData(spark, data_dir).logs
-    dau = W.daily_active_users(logs)
+    dau = RunOutput(spark, "daily_active_users").write(W.daily_active_users(logs), "daily_active_users")
     if verify:
         bad = W.daily_active_users_mismatch(dau, logs).limit(5).collect()
         if bad:
