@@ -30,11 +30,13 @@ _FOLDED[ord("A"):ord("Z") + 1] += 32
 
 
 def in_small_batches(documents: DataFrame, rows: int = 500) -> DataFrame:
-    """Let Spark hand documents to Python at most ``rows`` at a time, as some are very long.
+    """Let Spark hand documents to Python at most ``rows`` or about 8 MB at a time, as some are very long.
 
     This sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch``,
-    unless it is lower already, and returns the documents unchanged.
+    unless it is lower already, and ``maxBytesPerBatch``. Returns the documents
+    unchanged.
     """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     now = int(documents.sparkSession.conf.get(key))
     if now <= 0 or now > rows:
