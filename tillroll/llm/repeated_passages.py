@@ -24,8 +24,8 @@ _STOP[[ord(c) for c in ".!?"]] = True
 _FACTORS = np.random.RandomState(3).randint(1, 2**63, (2, 1024), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
-def _sentences(documents: DataFrame, shortest: int) -> DataFrame:
-    """(id, unit, first word, words, start, end) of every sentence of at least ``shortest`` words."""
+def _sentences(documents: DataFrame) -> DataFrame:
+    """(id, text key, unit, first word, words, start, end) of every sentence."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
@@ -42,19 +42,18 @@ def _sentences(documents: DataFrame, shortest: int) -> DataFrame:
                 place = np.arange(len(hashes)) - np.repeat(begins, sizes)
                 turn = (place >> 10).astype(np.uint64) + np.uint64(1)
                 halves = [np.add.reduceat(hashes * factors[place & 1023] * mix(turn), begins) for factors in _FACTORS]
-                long = sizes >= shortest
-                units = np.stack([mix(x[long]) for x in halves], axis=1)
-                begins, stops, sizes = begins[long], stops[long], sizes[long]
+                units = np.stack([mix(x) for x in halves], axis=1)
                 owner = np.searchsorted(bounds, begins, side="right") - 1
                 letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])  # bytes that start a character
                 origin = letters[offsets[owner]]
+                rows = pa.array(first + owner)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + owner)), pa.array([x.tobytes() for x in units], pa.binary()),
+                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array([x.tobytes() for x in units], pa.binary()),
                      pa.array(begins - bounds[owner]), pa.array(sizes), pa.array(letters[starts[begins]] - origin),
-                     pa.array(letters[ends[stops - 1]] - origin)], ["id", "unit", "word", "words", "start", "end"])
+                     pa.array(letters[ends[stops - 1]] - origin)], ["id", "text_key", "unit", "word", "words", "start", "end"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(task, f"id {kind}, unit binary, word long, words long, start long, end long")
+    return documents.mapInArrow(task, f"id {kind}, text_key long, unit binary, word long, words long, start long, end long")
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -63,29 +62,31 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     One row per passage: the id, ``start`` and ``length`` in characters,
     ``words`` and ``first_id``, the smallest id that holds one of its sentences
-    first. Sentences of fewer than ``shortest`` words are not compared; they
-    belong to a passage if both neighbours do.
+    first. Sentences of fewer than ``shortest`` words continue a passage, whether
+    they are repeated or stand between repeated ones, but do not make one alone.
 
     Null and empty texts have no passages. Rows that repeat an id and text count
-    as one document, whose first occurrence stays. Null ids sort first. Other
+    as one document, whose first occurrence stays; different texts without an id
+    or with the same one are different documents. Null ids sort first. Other
     columns are ignored.
     """
     work = WorkTables(documents.sparkSession, "repeated-passages")
     documents = in_small_batches(documents).select(
-        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    units = work.store(_sentences(documents, shortest), "sentences")
-    repeated = (units.groupBy("unit").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
+        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+        F.xxhash64(F.col(text_column).cast("string")).alias("text_key"))
+    units = work.store(_sentences(documents), "sentences")
+    repeated = (units.groupBy("unit").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_key", "start")).alias("first"))
                 .where("n > 1").select("unit", "first"))
-    repeats = units.join(work.store_side(repeated, "repeated", most=300_000), "unit").where(
-        ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") == F.col("first.start"))))
-    ordered = Window.partitionBy("id").orderBy("word")
+    repeats = units.join(work.store(repeated, "repeated"), "unit").where(
+        ~F.struct("id", "text_key", "start").eqNullSafe(F.col("first")))
+    ordered = Window.partitionBy("id", "text_key").orderBy("word")
     gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(ordered)
     marked = repeats.withColumn("opens", F.coalesce(gap >= shortest, F.lit(True)).cast("int"))
     runs = marked.withColumn("run", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy("id", "run").agg(
+    return (runs.groupBy("id", "text_key", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first.id").alias("first_id"),
-        (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("words"))
-        .where(F.col("words") >= least_words)
+        (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("words"), F.max("words").alias("longest"))
+        .where((F.col("words") >= least_words) & (F.col("longest") >= shortest))
         .select(F.col("id").alias(id_column), "start", (F.col("end") - F.col("start")).alias("length"), "words", "first_id"))
 
 
