@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import event, line, order, write_shop
 from tillroll.functions.running import with_running
 from tillroll.operators import propensity as R
-from tillroll.plans import appends, intake, journeys, profiles, propensity
+from tillroll.plans import appends, demand, intake, journeys, profiles, propensity
 
 
 def at(text: str) -> dt.datetime:
@@ -168,3 +168,42 @@ def test_propensity_without_variation(spark, scratch_dir):
     counted = spark.createDataFrame([(3, 1, 0, 1, 6), (3, 1, 0, 0, 2)], "recency int, frequency long, visits long, bought int, customers long")
     model = {r.term: r for r in R.fit_propensity(counted).collect()}
     assert model["intercept"].coefficient == pytest.approx(np.log(3)) and model["recency"].deviation == 0
+
+
+def test_sessions_name_their_visitor(spark, scratch_dir):
+    data = write_shop(spark, scratch_dir, web_logs=[
+        event(1, "2024-03-01 10:00:00", session_id=1, customer_id=None), event(2, "1970-01-01 00:00:00", session_id=1, customer_id=5),
+        event(3, "2024-03-01 10:00:00", session_id=2, customer_id=None), event(4, "2024-03-01 10:00:00", session_id=2, customer_id=5),
+        event(5, "2024-03-01 10:00:00", session_id=2, customer_id=6), event(6, "2024-03-01 10:00:00", session_id=3, customer_id=None),
+        event(6, "2024-03-01 10:00:00", session_id=3, customer_id=None)])
+    found = journeys.visitor_identity_job(spark, data).collect()
+    assert sorted((r.log_id, r.customer_id, r.recovered) for r in found) == [
+        (1, 5, True), (2, 5, False), (3, None, False), (4, 5, False), (5, 6, False), (6, None, False)]
+
+
+def test_view_counts_for_orders_within_a_week(spark, scratch_dir):
+    orders = {1: "2024-03-08 10:00:00", 2: "2024-03-08 10:00:01", 3: "2024-03-01 09:59:59", 4: "2024-03-01 10:00:00"}
+    views = [event(k, "2024-03-01 10:00:00", customer_id=k) for k in orders]
+    data = write_shop(spark, scratch_dir, shop_orders=[order(k, at_, customer_id=k) for k, at_ in orders.items()],
+                      order_lines=[line(k, k) for k in orders], web_logs=[*views, event(9, "2024-02-01 10:00:00", customer_id=2),
+                                                                          event(10, "2024-03-01 10:00:00", customer_id=None)])
+    found = journeys.product_view_conversion(spark, data).collect()
+    assert [(r.viewers, r.buyers, r.conversion, r.anonymous_views) for r in found] == [(4, 2, 0.5, 1)]
+
+
+def test_groups_of_a_segment_are_even_and_depend_on_the_seed(spark, data_root):
+    draws = [{r.customer_id: r for r in journeys.reminder_test_groups(spark, f"{data_root}/sf0.001", seed).collect()} for seed in (1, 1, 2)]
+    groups = [{key: r.test_group for key, r in draw.items()} for draw in draws]
+    assert groups[0] == groups[1] != groups[2]
+    for segment in {r.segment for r in draws[0].values()}:
+        sizes = [sum(r.segment == segment and r.test_group == x for r in draws[0].values()) for x in ("remind", "control")]
+        assert abs(sizes[0] - sizes[1]) <= 1
+
+
+def test_steady_and_single_sales(spark, scratch_dir):
+    weeks = [str(at("2024-01-03") + dt.timedelta(days=7 * k)) for k in range(26)]
+    data = write_shop(spark, scratch_dir, shop_orders=[order(k, when) for k, when in enumerate(weeks)],
+                      order_lines=[line(k, k, quantity=4) for k in range(26)] + [line(99, 25, product_id=7, quantity=8)])
+    found = {r.product_id: tuple(r)[3:] for r in demand.product_demand_job(spark, data).collect()}
+    assert found[100] == (0.1, 4.0, 0.0, 0.0)
+    assert found[7] == (0.1, pytest.approx(0.8), 2.0, 2.0)

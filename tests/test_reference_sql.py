@@ -13,7 +13,8 @@ import pytest
 from tests_compare import compare
 
 PLAN_MODULES = ["ledger", "portfolio", "customers", "cohorts", "weblog", "ltv", "discounts", "timeseries", "appends", "merchandising",
-                "comparisons", "kpis", "summaries", "streams", "intake", "journeys", "profiles"]
+                "comparisons", "kpis", "summaries", "streams", "intake", "journeys", "profiles",
+                "demand"]
 
 
 def _cases():

@@ -30,7 +30,7 @@ def test_streams_resume_after_new_files(spark, scratch_dir):
     dau_run, interest_run = StreamRun(f"{scratch_dir}/dau"), StreamRun(f"{scratch_dir}/interest")
     daily_active_users_stream(spark, f"{logs}/*", dau_run).awaitTermination()
     product_interest_stream(spark, f"{logs}/*", products, interest_run).awaitTermination()
-    assert len(spark.read.parquet(dau_run.published).collect()) == 2
+    assert len(dau_run.latest(spark).collect()) == 2
 
     write_shop(spark, f"{scratch_dir}/batch2", web_logs=second)
     spark.read.parquet(f"{scratch_dir}/batch2/web_logs.parquet").write.parquet(f"{logs}/part2")
@@ -38,8 +38,8 @@ def test_streams_resume_after_new_files(spark, scratch_dir):
     product_interest_stream(spark, f"{logs}/*", products, interest_run).awaitTermination()
 
     batch_dau = weblog.daily_active_users(spark, f"{scratch_dir}/all")
-    assert _table(spark.read.parquet(dau_run.published), "event_date", "active_customers") == _table(
+    assert _table(dau_run.latest(spark), "event_date", "active_customers") == _table(
         batch_dau, "event_date", "active_customers")
     batch_interest = weblog.product_interest(spark, f"{scratch_dir}/all")
     cols = ("rank", "product_id", "interest_score", "product_name", "category", "price")
-    assert _table(spark.read.parquet(interest_run.published), *cols) == _table(batch_interest, *cols)
+    assert _table(interest_run.latest(spark), *cols) == _table(batch_interest, *cols)

@@ -18,7 +18,7 @@ import sys
 
 PLAN_MODULES = ["ledger", "portfolio", "customers", "cohorts", "weblog", "ltv", "discounts", "timeseries",
                 "comparisons", "kpis", "summaries", "streams", "appends", "merchandising", "intake", "journeys",
-                "profiles", "propensity"]
+                "profiles", "propensity", "demand"]
 
 
 def jobs() -> dict:

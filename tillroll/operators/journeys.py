@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.positions import exact_quantiles_by
+from tillroll.functions.facts import stored_facts
+from tillroll.functions.positions import exact_quantiles_by, with_position
 from tillroll.functions.running import with_running
 from tillroll.functions.time import MICROS_PER_DAY, ts_literal
 from tillroll.operators.ledger import PERIOD_END, PERIOD_START, in_period, order_facts
@@ -110,3 +111,67 @@ def cart_reminders(net: DataFrame, web_logs: DataFrame, catalogue: DataFrame, st
     names = catalogue.select("product_id", "product_name", "category").dropDuplicates(["product_id"])
     return (carts.join(bought, keys, "left_anti").join(names, "product_id", "left")
             .select(*keys, "carted_at", "remind_at", "product_name", "category"))
+
+
+def named_visitors(web_logs: DataFrame) -> DataFrame:
+    """Every event once, with the customer that the other events of its session name.
+
+    A session that names several customers names nobody.
+    """
+    events = web_logs.dropDuplicates(["log_id"])
+    known = events.groupBy("session_id").agg(F.min("customer_id").alias("_low"), F.max("customer_id").alias("_high"))
+    known = stored_facts(known.where("_low = _high").select("session_id", F.col("_low").alias("_name")), "session_customers")
+    return events.join(known, "session_id", "left").select(
+        "log_id", F.coalesce("customer_id", "_name").alias("customer_id"),
+        (F.col("customer_id").isNull() & F.col("_name").isNotNull()).alias("recovered"),
+        "event_time", "event_type", "product_id", "session_id")
+
+
+def anonymous_shares(named: DataFrame) -> DataFrame:
+    """Share of events without a customer, before and after sessions named them."""
+    nameless = F.col("customer_id").isNull()
+    return named.agg(F.avg((nameless | F.col("recovered")).cast("int")).alias("before"), F.avg(nameless.cast("int")).alias("after"))
+
+
+def view_conversion(net: DataFrame, web_logs: DataFrame, catalogue: DataFrame, start: str = PERIOD_START,
+                    end: str = "2024-06-24 00:00:00", days: int = JOURNEY_DAYS) -> DataFrame:
+    """Per product: customers who viewed it, and those of them who ordered it within ``days`` of a view.
+
+    An order needs only the last view before it, which one pass over views and
+    orders in time order finds without pairing them.
+    """
+    views = (web_logs.where((F.col("event_type") == "view") & F.col("product_id").isNotNull() & in_period(F.col("event_time"), start, end))
+             .select("log_id", "customer_id", "product_id", "event_time").dropDuplicates(["log_id"]))
+    seen = views.where("customer_id is not null").select("customer_id", "product_id", F.col("event_time").alias("at"), F.lit(0).alias("step"))
+    bought = net.select("customer_id", "product_id", F.col("order_datetime").alias("at"), F.lit(1).alias("step"))
+    keys = ["customer_id", "product_id"]
+    steps = with_running(seen.union(bought).distinct(), [*keys, "at", "step"], {}, {"last": F.when(F.col("step") == 0, F.struct(*keys, "at"))}, {})
+    own = (F.struct(*keys) == F.struct("last.customer_id", "last.product_id")) & (F.col("at") <= F.col("last.at") + F.expr(f"interval {days} days"))
+    pairs = steps.groupBy(*keys).agg(F.bool_or(F.col("step") == 0).alias("viewed"), F.bool_or((F.col("step") == 1) & own).alias("ordered"))
+    people = pairs.where("viewed").groupBy("product_id").agg(F.count(F.lit(1)).alias("viewers"), F.count_if("ordered").alias("buyers"))
+    anonymous = views.groupBy("product_id").agg(F.count_if(F.col("customer_id").isNull()).alias("anonymous_views"))
+    names = catalogue.select("product_id", "product_name", "category").dropDuplicates(["product_id"])
+    rows = (anonymous.join(people, "product_id", "left").join(names, "product_id", "left")
+            .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("viewers", "buyers")}))
+    ratio = F.try_divide(F.sum("buyers").cast("double"), F.sum("viewers").cast("double"))
+    whole = rows.where("category is not null").groupBy("category").agg(ratio.alias("category_conversion"))
+    return rows.join(whole, "category", "left").select(
+        "product_id", "product_name", "category", "viewers", "buyers",
+        F.try_divide(F.col("buyers").cast("double"), F.col("viewers").cast("double")).alias("conversion"),
+        "category_conversion", "anonymous_views")
+
+
+def reminder_test_groups(reminders: DataFrame, segments: DataFrame, seed: int = 42) -> DataFrame:
+    """Draw half of each segment's customers with a reminder as the group that gets it.
+
+    The order within a segment is that of a hash of seed and customer, so it is
+    random but the same for the same seed; every second customer is a control.
+    """
+    due = reminders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))
+    due = due.join(segments.select("customer_id", "segment"), "customer_id", "left").select(
+        "customer_id", F.coalesce("segment", F.lit("unknown")).alias("segment"), "products",
+        F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id").cast("string"))).alias("draw"))
+    placed = with_position(due, [F.col("segment"), F.col("draw"), F.col("customer_id")])
+    firsts = placed.groupBy("segment").agg(F.min("position").alias("first"))  # a row per segment
+    return placed.join(F.broadcast(firsts), "segment").select(
+        "customer_id", "segment", "products", F.when((F.col("position") - F.col("first")) % 2 == 0, "remind").otherwise("control").alias("test_group"))

@@ -95,29 +95,23 @@ def ledger_audit(orders: DataFrame, lines: DataFrame, start: str = PERIOD_START,
                  end: str = PERIOD_END) -> DataFrame:
     """Rows removed by each cleaning stage of the ledger build, as (stage, removed_rows).
 
-    One pass over each raw table: the row counts and distinct-row counts come
-    from the same aggregation as the stage counts.
+    Each raw table is read once: its rows are counted per distinct row, then per
+    order, and both tables meet with one row per order.
     """
-    raw_orders = orders.agg(F.count(F.lit(1)).alias("order_rows"))
-    raw_lines = lines.agg(F.count(F.lit(1)).alias("line_rows"))
-    timed = timed_orders(orders)
-    order_stats = timed.agg(
-        F.count(F.lit(1)).alias("distinct_order_rows"),
-        F.count_if(F.col("order_datetime").isNull()).alias("orders_without_time"),
-        F.count_if(~F.coalesce(in_period(F.col("order_datetime"), start, end), F.lit(False)))
-        .alias("orders_outside_period"),
-        F.count_if(F.col("order_datetime").isNotNull()
-                   & ~in_period(F.col("order_datetime"), start, end))
-        .alias("orders_with_time_outside_period"),
-    )
-    dlines = distinct_lines(lines)
-    kept = (timed.where(in_period(F.col("order_datetime"), start, end)).select("order_id"))
-    line_stats = dlines.agg(F.count(F.lit(1)).alias("distinct_line_rows"))
-    null_price = (dlines.where(F.col("unit_price").isNull())
-                  .join(kept, "order_id", "left_semi")
-                  .agg(F.count(F.lit(1)).alias("null_price_lines")))
-    one = (raw_orders.crossJoin(raw_lines).crossJoin(order_stats)
-           .crossJoin(line_stats).crossJoin(null_price))
+    def copies(table: DataFrame) -> DataFrame:
+        return table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_rows"))
+
+    time = parse_order_time(F.col("order_datetime"))
+    inside = F.coalesce(in_period(time, start, end), F.lit(False))
+    per_order = copies(orders).groupBy("order_id").agg(
+        F.sum("_rows").alias("order_rows"), F.count(F.lit(1)).alias("distinct_order_rows"),
+        F.count_if(time.isNull()).alias("orders_without_time"), F.count_if(~inside).alias("orders_outside_period"),
+        F.count_if(time.isNotNull() & ~inside).alias("orders_with_time_outside_period"), F.bool_or(inside).alias("_kept"))
+    per_line = copies(lines).groupBy("order_id").agg(
+        F.sum("_rows").alias("line_rows"), F.count(F.lit(1)).alias("distinct_line_rows"),
+        F.count_if(F.col("unit_price").isNull()).alias("null_price_lines"))
+    both = per_order.join(per_line, "order_id", "full").withColumn("null_price_lines", F.when(F.col("_kept"), F.col("null_price_lines")))
+    one = both.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns if name not in ("order_id", "_kept")])
     stages = [
         ("duplicate_orders", F.col("order_rows") - F.col("distinct_order_rows")),
         ("duplicate_lines", F.col("line_rows") - F.col("distinct_line_rows")),

@@ -25,7 +25,7 @@ def daily_active_users_stream(spark: SparkSession, data_dir: str, folder: str |
     and return the published per-date table. Reusing ``folder`` resumes."""
     run = StreamRun(folder or run_folder(spark, "daily_active_users_stream"))
     start_dau(spark, log_source(data_dir), run).awaitTermination()
-    return spark.read.parquet(run.published)
+    return run.latest(spark)
 
 
 def product_interest_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def product_interest_stream(spark: SparkSession, data_dir: str, folder: str | No
     shop = ShopData(spark, data_dir)
     run = StreamRun(folder or run_folder(spark, "product_interest_stream"))
     start_interest(spark, log_source(data_dir), shop.products, run).awaitTermination()
-    return spark.read.parquet(run.published)
+    return run.latest(spark)
 
 
 # Reference SQL (DuckDB dialect): after catching up, the streams equal the batch jobs.

@@ -40,6 +40,20 @@ class StreamRun:
     def published(self) -> str:
         return f"{self.folder.rstrip('/')}/published"
 
+    def publish(self, table: DataFrame, batch_id: int) -> None:
+        """Write the whole current table as one file, in a folder of its own for each batch.
+
+        Earlier tables stay, so readers always find one, and a batch that is
+        replayed after a failure replaces only its own.
+        """
+        table.coalesce(1).write.mode("overwrite").parquet(f"{self.published}/batch={batch_id}")
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The table as last published."""
+        tables = spark.read.parquet(self.published)
+        newest = tables.agg(F.max("batch")).first()[0]
+        return (tables if newest is None else tables.where(F.col("batch") == newest)).drop("batch")
+
 
 def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a file stream with the declared schema, about 64 GB or ``files_per_batch`` files per batch.
@@ -57,14 +71,6 @@ def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = N
             .parquet(source))
 
 
-def _publish(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete output: the batch holds the whole current table, so an
-        # overwrite is idempotent if the batch is replayed after a failure.
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int | None = None,
                               until_caught_up: bool = True):
     """Start (or resume) the incremental daily-active-users pipeline.
@@ -80,7 +86,7 @@ def daily_active_users_stream(spark: SparkSession, source: str, run: StreamRun,
               .groupBy("event_date").agg(F.count(F.lit(1)).alias("active_customers")))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", run.checkpoint)
-              .foreachBatch(_publish(run.published)))
+              .foreachBatch(run.publish))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer
     return writer.start()
 
@@ -100,7 +106,7 @@ def product_interest_stream(spark: SparkSession, source: str, products: DataFram
               .groupBy("product_id").agg(F.sum("points").alias("interest_score")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top_interest(batch, products, top).write.mode("overwrite").parquet(run.published)
+        run.publish(top_interest(batch, products, top), batch_id)
 
     writer = (scores.writeStream.outputMode("complete")
               .option("checkpointLocation", run.checkpoint)
