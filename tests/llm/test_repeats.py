@@ -1,10 +1,10 @@
-"""Similar lines against all pairs, and passages with short sentences or without ids. All texts are made up."""
+"""Similar lines against all pairs, passages with short sentences, and rows without ids. All texts are made up."""
 
 from __future__ import annotations
 
 import random
 
-from tillroll.llm import repeated_passages, similar_lines
+from tillroll.llm import repeated_passages, similar_lines, warc
 
 
 def distance(a: str, b: str) -> int:
@@ -48,3 +48,13 @@ def test_documents_without_ids_are_told_apart(spark):
     first, second = words(rng, 14), words(rng, 14)
     rows = [(None, first), (None, second), (None, f"{first} {words(rng, 30)}"), (None, f"{words(rng, 14)} {second}")]
     assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_every_page_is_a_capture(spark, scratch_dir):
+    rows = [(None, "http://a.org/1", "x"), (None, "http://a.org/2", "x"), (None, "http://a.org/2", "x"), (3, "u", "x"), (3, "u", "x"), (1, "v", "x")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/warc")
+    found = warc.read_captures(spark, f"{scratch_dir}/warc").collect()
+    assert sorted(r.response.target_uri for r in found) == sorted(url for _, url, _ in rows)
+    kinds = {r.capture_id: r.response for r in found}
+    revisit = next(r for r in kinds.values() if r.type == "revisit")
+    assert revisit.target_uri == "v" and kinds[revisit.refers_to].target_uri == "u"

@@ -61,19 +61,22 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     Of pages with equal content of at least ``least_bytes`` bytes, the one with
     the largest id is written in full and the others as revisits of it. A null
-    html is empty content, a null url an empty one. Pages that repeat id, url and
-    html become one capture when read.
+    html is empty content, a null url an empty one. Every row becomes a capture of
+    its own, also without an id or with a repeated one.
     """
     html = F.coalesce(F.col(html_column), F.lit(""))
     pages = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
-                         html.alias("html"), sha1_base32(html).alias("digest"))
+                         html.alias("html"), sha1_base32(html).alias("digest"), F.monotonically_increasing_id().alias("row"))
+    work = WorkTables(pages.sparkSession, "archives")
+    pages = work.store(pages, "pages")  # fixes the row numbers, which tell captures apart
     copies = (pages.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-              .agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    copies = WorkTables(pages.sparkSession, "archives").store_side(copies, "copies", most=300_000)
+              .agg(F.max(F.struct("id", "row")).alias("o"), F.count("*").alias("n")).where("n > 1")
+              .select("digest", F.col("o.id").alias("original"), F.col("o.row").alias("original_row")))
+    copies = work.store_side(copies, "copies", most=300_000)
     pages = pages.join(copies, "digest", "left")
     revisit = F.col("id") < F.col("original")
-    key = F.col("id").cast("string")
-    capture, sha1 = _urn(F.lit("capture"), key, F.col("digest")), F.concat(F.lit("sha1:"), F.col("digest"))
+    key, row = F.col("id").cast("string"), F.col("row").cast("string")
+    capture, sha1 = _urn(F.lit("capture"), row, F.col("digest")), F.concat(F.lit("sha1:"), F.col("digest"))
     shared = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     original = F.when(revisit, F.col("original").cast("string"))
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -81,15 +84,15 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     response = _record({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"), "WARC-Record-ID": capture, **shared,
         "WARC-Payload-Digest": sha1, "Content-Type": "application/http; msgtype=response",
-        "WARC-Refers-To": F.when(revisit, _urn(F.lit("capture"), original, F.col("digest"))),
+        "WARC-Refers-To": F.when(revisit, _urn(F.lit("capture"), F.col("original_row").cast("string"), F.col("digest"))),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
     }, F.when(revisit, answer).otherwise(F.concat(answer, "html")))
     request = _record({
-        "WARC-Type": "request", "WARC-Record-ID": _urn(F.lit("request"), key, F.col("digest")), **shared,
+        "WARC-Type": "request", "WARC-Record-ID": _urn(F.lit("request"), row, F.col("digest")), **shared,
         "WARC-Concurrent-To": capture, "Content-Type": "application/http; msgtype=request",
     }, F.concat(F.lit("GET "), F.regexp_replace("url", r"\s+", "%20"), F.lit(" HTTP/1.1" + _END)))
     metadata = _record({
-        "WARC-Type": "metadata", "WARC-Record-ID": _urn(F.lit("metadata"), key, F.col("digest")), **shared,
+        "WARC-Type": "metadata", "WARC-Record-ID": _urn(F.lit("metadata"), row, F.col("digest")), **shared,
         "WARC-Concurrent-To": capture, "Content-Type": "application/warc-fields",
     }, _lines({"page-id": key, "payload-bytes": F.octet_length("html").cast("string"), "original-page-id": original}))
     (pages.select(F.concat_ws(_END, request, response, metadata).alias("value")).write
