@@ -30,6 +30,24 @@ def test_lines_are_linked_whatever_letters_differ(spark):
     assert {lines[r.line]: r.n_links for r in found} == {a: len(b) for a, b in near.items()}
 
 
+def test_lines_with_many_near_copies_keep_their_links(spark):
+    rng = random.Random(5)
+    lines = []
+    for _ in range(45):  # one word of a line is another one each time, and that line also occurs with up to three edits
+        parts = "the offer ends soon and prices may change".split()
+        parts[rng.randrange(len(parts))] = "".join(rng.choices("abcdefghijklmnop", k=5))
+        line = copy = " ".join(parts)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(1, len(copy) - 1)
+            copy = copy[:at] + rng.choice(["", "x", "yz"]) + copy[at + rng.randint(0, 1):]
+        lines += [line, copy]
+    lines = list(dict.fromkeys(lines))
+    near = {a: sum(b != a and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2 for b in lines) for a in lines}
+    assert len(lines) > 80 and sum(near.values()) > 40
+    found = similar_lines.similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    assert {lines[r.line]: r.n_links for r in found} == near
+
+
 def words(rng: random.Random, count: int) -> str:
     return " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(count)) + "."
 

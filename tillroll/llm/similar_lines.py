@@ -10,6 +10,12 @@ matrix that can matter. Short lines may differ by fewer edits and have
 accordingly fewer and longer segments; the shortest must be equal.
 
 Equal lines are one line here, so their number does not matter to the join.
+Where many lines share a segment, as copies of a page with a few other words
+do, each is first compared with one of them, the centre. How much of the centre
+a line follows from either end without an edit, and how much with all allowed
+edits, gives two ranges. Close lines have overlapping ranges: what one follows
+exactly, the other must reach with the edits between the two. So only lines
+that leave the centre at about the same places meet.
 """
 
 from __future__ import annotations
@@ -26,11 +32,14 @@ from tillroll.llm.components import components
 from tillroll.llm.storage import WorkTables
 
 _CHUNK_CHARS = 1 << 19
+_CROWD = 32  # lines with one segment in common; more of them are told apart by their centre
+_PLACES = 64  # parts of a centre in which lines can leave it
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = np.array([x for x in range(0x3001) if chr(x).isspace()], np.uint32)
 
 
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[:1] = 1
@@ -217,6 +226,73 @@ def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where(F.arrow_udf(same, "boolean")("text", "line_id")).dropDuplicates(["node"]).select("node", "text")
 
 
+def _members(distinct: DataFrame, work: WorkTables) -> DataFrame:
+    """The lines (node, letters, owner) of every segment that several lines share, and their number ``n``.
+
+    An owner has the segment as its own; the others have it as a substring to look up.
+    """
+    looked_up = distinct.select("node", "letters", "own", F.explode("probes").alias("key")).select(
+        "node", "letters", "key", F.array_contains("own", F.col("key")).alias("owner"))
+    shared = (looked_up.groupBy("key").agg(F.count("*").alias("n"), F.max("owner").alias("owned"))
+              .where("n > 1 and owned").select("key", "n"))
+    return work.store(looked_up.join(work.store_side(shared, "shared"), "key"), "members")
+
+
+def _same(a: np.ndarray, b: np.ndarray) -> int:
+    """How many letters two texts have in common at their start."""
+    size = min(len(a), len(b))
+    differ = a[:size] != b[:size]
+    first = int(differ.argmax()) if size else 0
+    return first if size and differ[first] else size
+
+
+def reach(centre: np.ndarray, line: np.ndarray, edits: int) -> tuple[int, int]:
+    """How much of the centre's start equals a start of the line, without edits and with that many."""
+    exact = _same(centre, line)
+    ends = {0: exact}  # by how far the line is ahead of the centre
+    for _ in range(edits):
+        moved = {}
+        for ahead, end in ends.items():
+            for to, at in ((ahead, end + 1), (ahead + 1, end), (ahead - 1, end + 1)):
+                if at <= len(centre) and 0 <= at + to <= len(line):
+                    moved[to] = max(moved.get(to, 0), at)
+        ends = {**ends, **{to: at + _same(centre[at:], line[at + to:]) for to, at in moved.items()}}
+    return exact, max(ends.values())
+
+
+def _candidates(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs of lines that share a segment and, where many do, leave their centre at about the same places."""
+    def ranges(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for centres, lines in columns:
+            out = []
+            for pair in zip(centres.to_pylist(), lines.to_pylist()):
+                a, b = (np.frombuffer(x.encode("utf-32-le", "replace"), np.uint32) for x in pair)
+                out.append([*reach(a, b, edits), *reach(a[::-1], b[::-1], edits), len(a) // _PLACES + 1])
+            yield pa.array(out, pa.list_(pa.int32()))
+
+    few = members.where(F.col("n") <= _CROWD).select(
+        "node", "letters", "owner", "key", F.array(*map(F.lit, (0, 0, 0, 0, 1))).alias("r"), F.lit(0).alias("left"), F.lit(0).alias("right"))
+    crowded = members.where(F.col("n") > _CROWD)
+    centres = (crowded.where("owner").groupBy("key").agg(F.min("node").alias("node"))
+               .join(texts, "node").select("key", F.col("text").alias("centre")))
+    many = (crowded.join(texts, "node").join(centres, "key")
+            .withColumn("r", F.arrow_udf(ranges, "array<int>")("centre", "text")).drop("centre", "text")
+            .withColumn("left", F.explode(F.expr("sequence(int(r[0] div r[4]), int(r[1] div r[4]))")))
+            .withColumn("right", F.explode(F.expr("sequence(int(r[2] div r[4]), int(r[3] div r[4]))")))
+            .select("node", "letters", "owner", "key", "r", "left", "right"))
+    placed = few.union(many)
+    x, y = placed.where("owner").alias("x"), placed.alias("y")
+    once = (F.col("x.node") > F.col("y.node")) | (~F.col("y.owner") & (F.col("x.node") != F.col("y.node")))
+    # Ranges must overlap; those that do so in several places count in the first.
+    once &= F.expr("x.r[0] <= y.r[1] and y.r[0] <= x.r[1] and x.r[2] <= y.r[3] and y.r[2] <= x.r[3]"
+                   " and x.left = greatest(x.r[0], y.r[0]) div x.r[4] and x.right = greatest(x.r[2], y.r[2]) div x.r[4]")
+    # An edit changes whether a letter's count is odd for two letters at most.
+    alike = F.bit_count(F.col("x.letters").bitwiseXOR(F.col("y.letters"))) <= 2 * edits
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.left") == F.col("y.left"))
+                    & (F.col("x.right") == F.col("y.right")) & once & alike)
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
+
+
 def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 2,
                   shortest: int = 20) -> DataFrame:
     """Group lines that differ by at most ``edits`` characters, directly or through other lines.
@@ -238,24 +314,17 @@ def similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     documents = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = work.store(_all_lines(documents), "lines")
     distinct = (_line_keys(documents, edits, shortest).groupBy("line_id")
-                .agg(*[F.first(name).alias(name) for name in ("letters", "own", "probes")])
+                .agg(F.first("letters").alias("letters"), F.first("own").alias("own"),
+                     F.array_distinct(F.first("probes")).alias("probes"))
                 .withColumn("node", F.monotonically_increasing_id()))
     distinct = work.store(distinct, "distinct")
 
-    own = distinct.select("node", "letters", F.explode("own").alias("key"))
-    probes = distinct.select("node", "letters", F.explode("probes").alias("key"))
-    x, y = own.alias("x"), probes.alias("y")
-    # An edit changes whether a letter's count is odd for two letters at most.
-    pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node"))
-                    & (F.bit_count(F.col("x.letters").bitwiseXOR(F.col("y.letters"))) <= 2 * edits))
-             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    pairs = work.store(pairs, "pairs")
-
+    members = _members(distinct, work)
     firsts = work.store(lines.groupBy("line_id").agg(F.min(F.struct("id", "line", "start", "length")).alias("first")), "firsts")
-    named = distinct.select("node", "line_id").join(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    named = distinct.select("node", "line_id").join(members.select("node").distinct(), "node", "left_semi")
     named = work.store(named.join(firsts, "line_id"), "named")
     texts = work.store(_texts(documents, work.store_side(named.select("node", "line_id", "first.*"), "wanted")), "texts")
+    pairs = work.store(_candidates(members, texts, edits), "pairs")
     links = _close_pairs(
         pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"), edits, shortest)
