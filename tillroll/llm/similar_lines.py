@@ -218,7 +218,9 @@ def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of every wanted line (node, line_id, id, start, length)."""
     def same(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, ids in columns:
-            yield pa.array([_Lines([text]).ids() == [key] for text, key in zip(texts.to_pylist(), ids.to_pylist())])
+            texts = texts.to_pylist()
+            found = _Lines([text.replace("\n", " ") for text in texts]).ids() if texts else []
+            yield pa.array([a == b and "\n" not in text for a, b, text in zip(found, ids.to_pylist(), texts)], pa.bool_())
 
     wanted = wanted.withColumnRenamed("id", "wanted")
     found = documents.join(wanted, F.col("id").eqNullSafe(F.col("wanted"))).select(
