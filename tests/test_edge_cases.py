@@ -283,3 +283,16 @@ def test_enrichment_counts_match_the_join(spark, scratch_dir):
     counts = enrichment_counts(shop.ledger, shop.customers).first()
     assert (counts["lines_before"], counts["lines_after"]) == (3, 2)
     assert summaries.enriched_lines(spark, data).count() == 2
+
+
+def test_category_lift_reads_each_table_once(spark, scratch_dir, capsys):
+    products = [{"product_id": k, "category": c} for k, c in enumerate(["a", "b", "c"])]
+    held = {1: [0, 1, 1], 2: [0, 1, 2], 3: [0], 4: [99], 5: [2]}  # 99 is in no catalogue
+    lines = [line(10 * k + n, k, product_id=p) for k, items in held.items() for n, p in enumerate(items)]
+    folder = write_shop(spark, scratch_dir, shop_products=products, shop_orders=[order(k) for k in held], order_lines=lines)
+    found = portfolio.category_lift(spark, folder)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 3
+    assert [(r.category_a, r.category_b, r.together, r.support, r.expected) for r in found.collect()] == [
+        ("a", "b", 2, 0.4, 1.2), ("b", "c", 1, 0.2, 0.8), ("a", "c", 1, 0.2, 1.2)]
