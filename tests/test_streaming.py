@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from builders import event, write_shop
 from tillroll.plans import weblog
 from tillroll.sources import ShopData
@@ -43,3 +46,11 @@ def test_streams_resume_after_new_files(spark, scratch_dir):
     batch_interest = weblog.product_interest(spark, f"{scratch_dir}/all")
     cols = ("rank", "product_id", "interest_score", "product_name", "category", "price")
     assert _table(interest_run.latest(spark), *cols) == _table(batch_interest, *cols)
+
+
+def test_publishing_leaves_the_work_in_its_tasks(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    run = StreamRun(f"{scratch_dir}/run")
+    run.publish(spark.range(0, 40, 1, 4).select(task("id").alias("task")), 0)
+    assert {r.task for r in run.latest(spark).collect()} == {0, 1, 2, 3}
+    assert len(spark.read.parquet(run.published).inputFiles()) == 1

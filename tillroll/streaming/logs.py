@@ -44,9 +44,10 @@ class StreamRun:
         """Write the whole current table as one file, in a folder of its own for each batch.
 
         Earlier tables stay, so readers always find one, and a batch that is
-        replayed after a failure replaces only its own.
+        replayed after a failure replaces only its own. Only the finished rows
+        meet in one task; every part of the state is updated in its own.
         """
-        table.coalesce(1).write.mode("overwrite").parquet(f"{self.published}/batch={batch_id}")
+        table.repartition(1).write.mode("overwrite").parquet(f"{self.published}/batch={batch_id}")
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The table as last published."""
