@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 17
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE = np.zeros(256, dtype=bool)

@@ -205,9 +205,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
               "question_overlap double, answer_overlap double")
     found = []
     for k in range(parts):
-        index = build_index([tuple(row) for row in items.where(part == k).collect()])
+        some = items.where(part == k).toArrow()
+        index = build_index(list(enumerate(some["text"].to_pylist())))
         shared = spark.sparkContext.broadcast(index)
-        ids = spark.createDataFrame([(n, key) for n, key in enumerate(index.ids)], f"item int, item_id {kinds[1]}")
+        # An Arrow table reaches Spark without Python workers, which would stay in memory beside those of the search.
+        ids = spark.createDataFrame(pa.table({
+            "item": pa.array(range(len(index.ids)), pa.int32()),
+            "item_id": some["item_id"].take(pa.array(index.ids, pa.int64()))}), f"item int, item_id {kinds[1]}")
         leaks = documents.mapInArrow(_search_task(shared, threshold, overlap), schema)
         found.append(leaks.join(ids, "item").select(
             F.col("id").alias(id_column), F.col("item_id").alias(item_id_column), "first_word", "words", "score",

@@ -29,7 +29,7 @@ from tillroll.llm.batches import in_small_batches
 _LETTER_BITS = 6
 _LETTERS = 1 << _LETTER_BITS
 _GRAMS = _LETTERS ** 3
-_CHUNK_CHARS = 1 << 20
+_CHUNK_CHARS = 1 << 17
 
 UNKNOWN = "und"
 

@@ -31,7 +31,7 @@ from tillroll.llm.batches import in_small_batches, mix
 from tillroll.llm.components import components
 from tillroll.llm.storage import WorkTables
 
-_CHUNK_CHARS = 1 << 19
+_CHUNK_CHARS = 1 << 17
 _CROWD = 32  # lines with one segment in common; more of them are told apart by their centre
 _PLACES = 64  # parts of a centre in which lines can leave it
 _BASE = 0x9E3779B97F4A7C15
